@@ -199,7 +199,7 @@ def approx_failing_datasets_per_day(runs: DataFrame, rsd: float = 0.01) -> DataF
 # --- data-source matching -------------------------------------------------------------
 
 
-def connection_parts(details: Column, blank: Column | None = F.lit("")) -> dict[str, Column]:
+def connection_parts(details: Column, blank: str | None = "") -> dict[str, Column]:
     """server, database, path and validity of a connection-details JSON text.
 
     Absent or null values become ``blank`` ('' for matching, NULL for reporting).
@@ -209,7 +209,7 @@ def connection_parts(details: Column, blank: Column | None = F.lit("")) -> dict[
     parts = {}
     for key in ("server", "database", "path"):
         value = J.field(v, key)
-        parts[key] = F.when(ok, F.coalesce(value, blank) if blank is not None else value)
+        parts[key] = F.when(ok, F.coalesce(value, F.lit(blank)) if blank is not None else value)
     parts["parsable"] = ok
     return parts
 

@@ -138,3 +138,42 @@ def running_sum_before(
         .withColumn(out, (F.col("_rs_in") + F.col("_rs_carry")).cast("long"))
         .drop(b, "_rs_in", "_rs_carry")
     )
+
+
+def rank_in_group(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_cols: Sequence[str],
+    out: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out``: 1-based position within ``keys`` ordered by ``order_cols`` (any sortable types).
+
+    The rows are range-partitioned on (keys, order) from a sample, so a group may span
+    several partitions and no partition holds more than its share of all rows.  Each
+    partition ranks its slice of a group locally; a per-(group, partition) count summary
+    gives the offsets of earlier partitions.  The order columns must be unique within a group.
+    """
+    keys = list(keys)
+    order_cols = list(order_cols)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order_cols]).withColumn(
+        "_rk_pid", F.spark_partition_id()
+    )
+    local = ranged.withColumn(
+        "_rk_local", F.row_number().over(Window.partitionBy(*keys, "_rk_pid").orderBy(*order_cols))
+    )
+    counts = local.groupBy(*keys, "_rk_pid").agg(F.count(F.lit(1)).alias("_rk_n"))
+    offsets = counts.select(
+        *keys,
+        "_rk_pid",
+        F.coalesce(
+            F.sum("_rk_n").over(Window.partitionBy(*keys).orderBy("_rk_pid").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_rk_off"),
+    )
+    return (
+        local.join(offsets, keys + ["_rk_pid"])
+        .withColumn(out, (F.col("_rk_off") + F.col("_rk_local")).cast("long"))
+        .drop("_rk_pid", "_rk_local", "_rk_off")
+    )

@@ -81,3 +81,13 @@ def persist_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Persist ``df`` (recomputable from its lineage if a block is lost) and count it."""
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     return cached, cached.count()
+
+
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; larger inputs are joined by shuffle."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= limit else df
