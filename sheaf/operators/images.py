@@ -229,8 +229,9 @@ def render_tags(tags: DataFrame) -> DataFrame:
     nums = F.transform(
         rats, lambda q: X.plain_decimal(q["num"].cast("decimal(38,0)") / q["den"].cast("decimal(38,0)"), 6)
     )
-    sep = F.when((ifd == F.lit("GPS")) & (tag == 7), F.lit(":")).otherwise(F.lit(" "))
-    rational_text = F.when(~any_zero, F.array_join(nums, sep))
+    gps_time = (ifd == F.lit("GPS")) & (tag == 7)
+    joined = F.when(gps_time, F.array_join(nums, ":")).otherwise(F.array_join(nums, " "))
+    rational_text = F.when(~any_zero, joined)
     raw_bytes = F.transform(
         F.sequence(F.lit(0), F.length("raw") - 1), lambda i: F.conv(F.substring(F.hex("raw"), i * 2 + 1, 2), 16, 10).cast("int")
     )

@@ -16,6 +16,7 @@ from sheaf.functions import paths as P
 from sheaf.functions import text as X
 from sheaf.operators import images as I
 from sheaf.operators import inventory as V
+from sheaf.session import cut_lineage
 
 PLAN_COLUMNS = ["step", "action", "path", "target", "reason"]
 
@@ -92,16 +93,16 @@ def phone_import_plan(files: DataFrame, samples: DataFrame, root: str, run_id: s
     """Quarantine animations and videos, gather the rest flat, repair extensions, convert WEBP, sort by colour."""
     quarantine_dest = root + "/_quarantine"
     gather_dest = root + "/_all"
-    moved = V.gather_files(files, root, quarantine_dest, V.QUARANTINE_TYPES)
+    moved = cut_lineage(V.gather_files(files, root, quarantine_dest, V.QUARANTINE_TYPES))
     quarantine = V.plan(moved, "move", F.col("target"), "quarantine")
     rest = V.below(V.plain_files(files), root).join(moved.select("path"), "path", "left_anti")
-    gathered = V.gather_files(rest.unionByName(V.plain_files(files).filter(F.col("dir") == F.lit(gather_dest)))
-                              .dropDuplicates(["path"]), root, gather_dest)
+    gathered = cut_lineage(V.gather_files(rest.unionByName(V.plain_files(files).filter(F.col("dir") == F.lit(gather_dest)))
+                                          .dropDuplicates(["path"]), root, gather_dest))
     gather = V.plan(gathered, "move", F.col("target"), "gather")
-    as_gathered = rest.join(gathered, "path").select(
+    as_gathered = cut_lineage(rest.join(gathered, "path").select(
         "file_id", "root", F.col("target").alias("path"), F.lit(gather_dest).alias("dir"),
         P.last_segment(F.col("target")).alias("name"), "ext", "is_dir", "size", "head",
-    )
+    ))
     repair = V.repair_extensions(as_gathered, I.detect_formats(as_gathered))
     webp = V.plan_webp_conversions(as_gathered, root)
     colour = I.rank_by_color(as_gathered, I.color_profile(samples), run_id)
