@@ -383,3 +383,19 @@ def run_summary(files: DataFrame, triage: DataFrame, root: str) -> DataFrame:
         F.count_distinct(F.when(F.col("class") == F.lit("CS"), F.col("path"))).cast("long").alias("n_cs"),
     )
     return counts.crossJoin(kinds).crossJoin(t)
+
+
+# --- reference SQL (DuckDB) for the inventory summaries -----------------------------------
+
+INVENTORY_VOLUME_BY_TYPE_SQL = """
+SELECT root, lower(ext) AS ext_key, count(*) AS n_files, CAST(sum(coalesce(size, 0)) AS BIGINT) AS total_bytes,
+       min(modified) AS first_modified, max(modified) AS last_modified
+FROM file_entries WHERE NOT is_dir
+GROUP BY root, lower(ext)
+"""
+
+DUPLICATE_LISTED_PATHS_SQL = """
+SELECT path, count(*) AS n_listings, list_sort(list(file_id)) AS file_ids, list_sort(list(DISTINCT root)) AS roots
+FROM file_entries
+GROUP BY path HAVING count(*) > 1
+"""

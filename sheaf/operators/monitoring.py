@@ -449,3 +449,45 @@ def accounts_by_host(statuses: DataFrame) -> DataFrame:
         F.count_if(s == F.lit("no_expiry")).cast("long").alias("n_no_expiry"),
         F.count_if(s == F.lit("fine")).cast("long").alias("n_fine"),
     )
+
+
+# --- reference SQL (DuckDB) stating what the history reports return --------------------
+# Runs tied on (end_time, request_id) fall to the greater remaining fields, as the struct max does.
+
+LATEST_RUN_PER_DAY_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM refresh_runs WHERE end_time IS NOT NULL),
+ranked AS (
+    SELECT *, CAST(timezone('UTC', end_time) AS DATE) AS day,
+           row_number() OVER (PARTITION BY workspace_id, dataset_id, CAST(timezone('UTC', end_time) AS DATE)
+                              ORDER BY end_time DESC, request_id DESC, refresh_type DESC NULLS LAST,
+                                       start_time DESC NULLS LAST, status DESC NULLS LAST,
+                                       service_exception_json DESC NULLS LAST) AS rn
+    FROM runs)
+SELECT workspace_id, dataset_id, day, request_id, refresh_type, start_time, end_time, status,
+       service_exception_json
+FROM ranked WHERE rn = 1
+"""
+
+DATASET_REFRESH_HEALTH_SQL = """
+WITH runs AS (SELECT DISTINCT * FROM refresh_runs),
+last_run AS (
+    SELECT workspace_id, dataset_id, status AS last_status,
+           row_number() OVER (PARTITION BY workspace_id, dataset_id
+                              ORDER BY end_time DESC, request_id DESC, status DESC NULLS LAST) AS rn
+    FROM runs WHERE end_time IS NOT NULL),
+totals AS (
+    SELECT workspace_id, dataset_id, count(*) AS n_runs,
+           count(*) FILTER (WHERE status = 'Completed') AS n_completed,
+           count(*) FILTER (WHERE status = 'Failed') AS n_failed,
+           avg((epoch_us(end_time) - epoch_us(start_time)) / 1e6) FILTER (WHERE status = 'Completed' AND end_time IS NOT NULL)
+               AS mean_duration_s,
+           max(end_time) AS last_end_time
+    FROM runs GROUP BY workspace_id, dataset_id)
+SELECT t.workspace_id, t.dataset_id, d.name, t.n_runs, t.n_completed, t.n_failed,
+       CASE WHEN t.n_completed + t.n_failed = 0 THEN NULL
+            ELSE t.n_failed::DOUBLE / (t.n_completed + t.n_failed) END AS failure_rate,
+       t.mean_duration_s, t.last_end_time, l.last_status
+FROM totals t
+LEFT JOIN (SELECT DISTINCT dataset_id, name FROM bi_datasets) d ON d.dataset_id = t.dataset_id
+LEFT JOIN last_run l ON l.workspace_id = t.workspace_id AND l.dataset_id = t.dataset_id AND l.rn = 1
+"""
