@@ -38,3 +38,60 @@ def map_lines(text: Column, fn, first_line: int = 1) -> Column:
 def digit_grouping(pages: DataFrame, first_line: int = FIRST_GROUPED_LINE) -> DataFrame:
     """``pages`` with the digit runs of each html line from ``first_line`` on thousands-grouped."""
     return pages.select("page_id", map_lines(F.col("html"), group_thousands, first_line).alias("html"))
+
+
+# The rewrite rules of a size report, applied in this order and matched case-insensitively:
+# the head block up to the body tag, a table header that ends within its line, the table
+# rows (which get an empty leading cell) and the footer from the closing body tag on.
+HEAD_BLOCK = r"(?i)<html>[\s\S]*?<body>"
+TABLE_HEADER = r"(?id)<p.*?</tr>"  # 'd': only a line feed ends a line, as '.' never crosses it
+ROW_START = "<tr><td>"
+ROW_WITH_LEADING_CELL = "<tr><td /><td>"
+FOOTER_BLOCK = r"(?i)</BODY>[\s\S]*?</HTML>"
+
+DEFAULT_HEAD = (
+    '<html>\n<head>\n<meta charset="utf-8">\n<title>Folder sizes</title>\n'
+    "<style>td{padding:0 .5em;text-align:right}td:nth-child(2){text-align:left}</style>\n"
+    "</head>\n<body>"
+)
+DEFAULT_HEADER = "<table>\n<tr><th /><th>Folder</th><th>Size</th><th>Files</th><th>Folders</th></tr>"
+DEFAULT_FOOTER = "</table>\n</body>\n</html>"
+
+
+def literal_replacement(template: str) -> str:
+    """``template`` escaped so that a regex replacement inserts it as it is."""
+    return template.replace("\\", "\\\\").replace("$", "\\$")
+
+
+def add_leading_cell(line: Column) -> Column:
+    """A table-row line (starts with ``<tr>`` and holds ``</tr>``) with an empty first cell."""
+    lower = F.lower(line)
+    is_row = lower.startswith("<tr>") & lower.contains("</tr>")
+    return F.when(is_row, F.regexp_replace(line, "(?i)" + ROW_START, ROW_WITH_LEADING_CELL)).otherwise(line)
+
+
+def rewrite_report(
+    html: Column,
+    head: str = DEFAULT_HEAD,
+    header: str = DEFAULT_HEADER,
+    footer: str = DEFAULT_FOOTER,
+) -> Column:
+    """``html`` with its head block, table header and footer swapped and its rows widened.
+
+    Every occurrence of each block is replaced, in rule order; the row rule runs after the
+    header swap, so rows a header template brings in are widened too.
+    """
+    out = F.regexp_replace(html, HEAD_BLOCK, literal_replacement(head))
+    out = F.regexp_replace(out, TABLE_HEADER, literal_replacement(header))
+    out = map_lines(out, add_leading_cell)
+    return F.regexp_replace(out, FOOTER_BLOCK, literal_replacement(footer))
+
+
+def report_rewrite(
+    pages: DataFrame,
+    head: str = DEFAULT_HEAD,
+    header: str = DEFAULT_HEADER,
+    footer: str = DEFAULT_FOOTER,
+) -> DataFrame:
+    """``pages`` with each html document rewritten by :func:`rewrite_report`."""
+    return pages.select("page_id", rewrite_report(F.col("html"), head, header, footer).alias("html"))
