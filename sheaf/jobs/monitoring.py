@@ -138,3 +138,10 @@ def credential_expiry_notices(
 def expiring_accounts_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host (case-insensitive), accounts by password status."""
     return M.accounts_by_host(credential_expiry_notices(spark, base_dir))
+
+
+def refresh_failure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dataset: a learned chance that its next refresh fails, with its finished history."""
+    from sheaf.operators.refresh_risk import refresh_failure_risk as score
+
+    return score(_runs(spark, base_dir), _datasets(spark, base_dir))
