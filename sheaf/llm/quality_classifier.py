@@ -173,11 +173,12 @@ def labelled_features(docs: DataFrame, ids: DataFrame, vectors: np.ndarray, labe
 
 
 def scored(docs: DataFrame, vectors: np.ndarray, net: Network | None, text: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability (0 to 1) that each whole text is of good quality.
+    """``docs`` with ``score`` (an earlier column of that name is replaced), the probability (0 to 1) that each whole text is of good quality.
 
     Null and empty texts score by the features of a text without words; without a network,
     because nothing was labelled, every score is 0.5.
     """
+    docs = docs.drop("score")
     if net is None:
         return docs.withColumn("score", F.lit(0.5))
     names = docs.columns

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from sheaf.llm import (
     byte_bpe,
     html_extraction,
+    jaccard_join,
     language_id,
     packing,
     quality_classifier,
     quality_rules,
+    substring_dedup,
     topk_search,
     toxicity,
 )
@@ -114,3 +116,15 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     texts, languages = language_id.labelled_sample(docs.where(_fold(4) != 2))
     found = language_id.identified(docs, language_id.fit(texts, languages) if texts else None)
     return found.select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles are at least 85 % the same."""
+    found = jaccard_join.similar_groups(_table(spark, base_dir, "documents"), size=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's words left after passages of 50 words or more that an earlier document has."""
+    found = substring_dedup.without_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

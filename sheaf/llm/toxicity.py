@@ -250,11 +250,12 @@ def _calibrated(model: ToxicityModel, texts: list[str], toxic: list[int]) -> Tox
 
 
 def scored(docs: DataFrame, model: ToxicityModel | None, text: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the probability (0 to 1) that each whole text is toxic.
+    """``docs`` with ``score`` (an earlier column of that name is replaced), the probability (0 to 1) that each whole text is toxic.
 
     Null and empty texts score like a text without words.  Without a model, because the labels
     show no toxic words, every score is 0.
     """
+    docs = docs.drop("score")
     if model is None:
         return docs.withColumn("score", F.lit(0.0))
     names = docs.columns
