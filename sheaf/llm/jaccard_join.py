@@ -14,7 +14,8 @@ Documents with equal sets form one class, and each class that shares a signature
 with one center, the smallest class there.  Two other classes of that signature can only be
 similar if what sets each apart from the center overlaps: such differences are short lists, so
 a join on the first few of their elements finds the remaining pairs without forming all pairs
-of a group.  Every pair found is then checked on the whole sets.
+of a group.  Differences that many members have, as where the center itself was edited, come
+last in those lists.  Every pair found is then checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SURPLUS = 1.2
 #: Sets up to this size enumerate pairs of parts.
 SMALL = 100
 HIGH_BITS = np.uint64(48)
+#: Members of a group that show which differences from its center are common.
+SHOWN = 64
 
 
 def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,48 +175,81 @@ def _elements(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(read, "key long, elements binary")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int, differences: bool) -> DataFrame:
+def _common_differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a`` and ``common`` (binary): elements in which two or more of a center's shown members differ from it, rarest first.
+
+    They only order the lists of differences, so which members are shown changes no result.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            common = []
+            for center, members in zip(batch.column(1), batch.column(2)):
+                center = np.frombuffer(center.as_py(), np.uint64)
+                differing = [np.setxor1d(center, np.frombuffer(m.as_py(), np.uint64), assume_unique=True) for m in members]
+                element, n = np.unique(np.concatenate(differing), return_counts=True)
+                element, n = element[n > 1], n[n > 1]
+                common.append(element[np.argsort(n, kind="stable")].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(common, pa.binary())], ["a", "common"])
+
+    shown = pairs.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(SHOWN)).alias("place")).agg(F.min("b").alias("key"))
+    members = shown.join(sets, "key").groupBy("a").agg(F.collect_list("elements").alias("members")).where(F.size("members") > 2)
+    centers = sets.select(F.col("key").alias("a"), "elements")
+    return members.join(centers, "a").select("a", "elements", "members").mapInArrow(count, "a long, common binary")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame | None = None) -> DataFrame:
     """Pairs of classes ``a``, ``b`` compared on their whole sets.
 
-    A linked pair gives a row without ``at``.  With ``differences``, each pair also gives the
-    first elements of what tells ``b`` from ``a``: those that ``a`` lacks before those that only
-    ``a`` has.  ``at`` is such an element together with ``a``; ``near`` marks the earlier half.
+    A linked pair gives a row without ``at``.  With ``common``, each pair also gives the first
+    elements of what tells ``b`` from ``a``, the common ones last.  ``at`` is such an element
+    together with ``a``; ``near`` marks the earlier half, enough for meeting a longer difference.
+    ``size`` counts the whole difference, ``rest`` the part from this element on, and ``most``
+    what a set linked to ``b`` can differ by.
     """
-    bound = (100 - percent) / (100 + percent)
+    bound, listed = (100 - percent) / (100 + percent), common is not None
+
+    def differences(a: int, x: np.ndarray, y: np.ndarray, usual: bytes | None) -> tuple[np.ndarray, int, int]:
+        """First elements of the difference, the most that a set linked to ``y`` differs by, and the whole difference's size."""
+        most = int(bound * len(y) * (1 + 100 / percent) + 1e-9)
+        apart = np.setxor1d(x, y, assume_unique=True)
+        # What the center lacks is mostly an edit of this member alone, what it has can be missing elsewhere too.
+        rank = np.where(x[np.minimum(np.searchsorted(x, apart), len(x) - 1)] == apart, -1, -2)
+        if usual:
+            common = np.frombuffer(usual, np.uint64)
+            by_value = np.argsort(common)
+            place = np.minimum(np.searchsorted(common[by_value], apart), len(common) - 1)
+            rank = np.where(common[by_value][place] == apart, by_value[place], rank)
+        apart = apart[np.argsort(rank, kind="stable")]
+        return mixed(apart[: most + 1] ^ mixed(np.array([a]).view(np.uint64))), most, len(apart)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple[np.ndarray, ...]] = []
-            for a, b, x, y in zip(*(c.to_pylist() for c in batch.columns)):
+            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(8)]
+            for a, b, x, y, usual in zip(*(c.to_pylist() for c in batch.columns)):
                 x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 place = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                shared = x[place] == y
-                both = int(shared.sum())
+                both = int((x[place] == y).sum())
                 linked = 100 * both >= percent * (len(x) + len(y) - both)
-                at = np.zeros(int(linked), np.uint64)
-                n_near = 0
-                if differences:
-                    longest = int(bound * len(y) * (1 + 100 / percent) + 1e-9) + 1
-                    own = y[~shared][:longest]
-                    if len(own) < longest:
-                        only_x = np.ones(len(x), bool)
-                        only_x[place[shared]] = False
-                        own = np.append(own, x[only_x][: longest - len(own)])
-                    at = np.append(at, mixed(own ^ mixed(np.array([a]).view(np.uint64))))
-                    n_near = longest // 2 + 1
-                order = np.arange(len(at)) - int(linked)
-                rows.append((np.full(len(at), a), np.full(len(at), b), np.full(len(at), linked), at, order < n_near, order >= 0))
-            a, b, linked, at, near, given = (np.concatenate(c) for c in zip(*rows)) if rows else [np.zeros(0)] * 6
+                at, most, size = differences(a, x, y, usual) if listed else (np.zeros(0, np.uint64), 0, 0)
+                n = len(at) + linked
+                place = np.arange(n) - linked
+                at = np.append(np.zeros(int(linked), np.uint64), at).view(np.int64)
+                row = np.full(n, a), np.full(n, b), np.full(n, linked), at, place, place <= most // 2, np.full(n, size), np.full(n, most)
+                for column, values in zip(columns, row):
+                    column.append(values)
+            a, b, linked, at, place, near, size, most = map(np.concatenate, columns)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(linked.astype(bool)),
-                 pa.array(at.astype(np.uint64).view(np.int64), mask=~given.astype(bool)), pa.array(near.astype(bool))],
-                ["a", "b", "linked", "at", "near"],
+                [pa.array(a), pa.array(b), pa.array(linked.astype(bool)), pa.array(at, mask=place < 0),
+                 pa.array(near.astype(bool)), pa.array(size - place), pa.array(size), pa.array(most)],
+                ["a", "b", "linked", "at", "near", "rest", "size", "most"],
             )
 
     x = sets.select(F.col("key").alias("a"), F.col("elements").alias("x"))
+    x = x.join(common, "a", "left") if listed else x.withColumn("common", F.lit(None).cast("binary"))
     y = sets.select(F.col("key").alias("b"), F.col("elements").alias("y"))
-    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-    return both.mapInArrow(compare, "a long, b long, linked boolean, at long, near boolean")
+    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "common")
+    return both.mapInArrow(compare, "a long, b long, linked boolean, at long, near boolean, rest long, size long, most long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -241,16 +277,22 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).select("key", "text")
     sets = stored(_elements(chosen, size).dropDuplicates(["key"]), "elements")
 
-    compared = stored(_compared(pairs, sets, percent, True), "differences")
+    compared = stored(_compared(pairs, sets, percent, _common_differences(pairs, sets)), "differences")
     lists = compared.where(F.col("at").isNotNull())
-    near = lists.where("near").select("at", F.col("b").alias("other"), F.col("linked").alias("other_linked"))
+    near = lists.where("near").select(
+        "at", *[F.col(c).alias(f"other_{c}") for c in ("b", "linked", "rest", "size", "most")]
+    )
+    # Similar sets share at least half of what their differences have beyond ``most``, and
+    # from their first shared element on both lists must still be that long.
+    needed = F.col("size") + F.col("other_size") - F.least("most", "other_most")
     further = (
         lists.join(near, "at")
-        .where("b != other and not (linked and other_linked)")
-        .select(F.least("b", "other").alias("a"), F.greatest("b", "other").alias("b"))
+        .where("b != other_b and other_size <= size and not (linked and other_linked)")
+        .where(2 * F.least("rest", "other_rest") >= needed)
+        .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
         .distinct()
     )
-    links = compared.where(F.col("at").isNull()).unionByName(_compared(further, sets, percent, False)).select("a", "b")
+    links = compared.where(F.col("at").isNull()).unionByName(_compared(further, sets, percent)).select("a", "b")
     found = components(links).select(F.col("node").alias("key"), "component")
 
     # Documents without words have no class; each is a group of its own.
