@@ -21,7 +21,6 @@ RIFF = "52494646"  # ASCII RIFF at bytes 0-3
 WEBP = "57454250"  # ASCII WEBP at bytes 8-11
 VP8X = "56503858"  # ASCII VP8X at bytes 12-15
 JPEG_FRAME_MARKERS = (0xC0, 0xC1, 0xC2, 0xC3)
-JPEG_WALK_STEPS = 64
 
 
 def detect_format(head: Column) -> Column:
@@ -88,7 +87,7 @@ def _jpeg_size(head: Column) -> Column:
             .otherwise(moved)
         )
 
-    walked = F.aggregate(F.sequence(F.lit(1), F.lit(JPEG_WALK_STEPS)), init, step)
+    walked = F.aggregate(F.sequence(F.lit(1), F.floor(F.coalesce(n, F.lit(0)) / 4).cast("int") + 1), init, step)
     return F.when(walked["state"] == F.lit(1), F.struct(walked["hh"].alias("height"), walked["ww"].alias("width")))
 
 
@@ -119,7 +118,7 @@ def header_size(head: Column, fmt: Column) -> Column:
         .when(fmt == F.lit(".webp"), webp)
         .when(fmt == F.lit(".jpg"), jpg)
     )
-    return F.struct(size["w"].cast("int").alias("width"), size["h"].cast("int").alias("height"))
+    return F.struct(size["w"].try_cast("int").alias("width"), size["h"].try_cast("int").alias("height"))
 
 
 def sha256_hex(content: Column) -> Column:

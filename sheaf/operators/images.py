@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions import binary as B
 from sheaf.functions import paths as P
+from sheaf.functions import numbers as N
 from sheaf.functions import text as X
 from sheaf.operators.ordering import rank_in_group
 from sheaf.session import broadcast_if_small
@@ -181,10 +182,8 @@ def rank_by_color(files: DataFrame, profiles: DataFrame, run_id: str) -> DataFra
 
 def size_label(size: Column) -> Column:
     """'-' for NULL or 0; whole KB below 1 MiB; else MB, GB or TB to one place (base 1024)."""
-    d = size.cast("decimal(38,0)")
-
     def scaled(power: int, places: int) -> Column:
-        return X.plain_decimal(d / F.lit(1024**power).cast("decimal(38,0)"), places)
+        return X.plain_decimal(N.quotient(size, 1024**power, places, half_even=True), places)
 
     return (
         F.when(size.isNull() | (size == 0), F.lit("-"))
@@ -227,7 +226,7 @@ def render_tags(tags: DataFrame) -> DataFrame:
     rats = F.col("rationals")
     any_zero = F.exists(rats, lambda q: q["den"] == 0)
     nums = F.transform(
-        rats, lambda q: X.plain_decimal(q["num"].cast("decimal(38,0)") / q["den"].cast("decimal(38,0)"), 6)
+        rats, lambda q: X.plain_decimal(N.quotient(q["num"], F.nullif(q["den"], F.lit(0)), 6, half_even=True), 6)
     )
     gps_time = (ifd == F.lit("GPS")) & (tag == 7)
     joined = F.when(gps_time, F.array_join(nums, ":")).otherwise(F.array_join(nums, " "))
@@ -242,7 +241,7 @@ def render_tags(tags: DataFrame) -> DataFrame:
         F.when((ifd == F.lit("EXIF")) & (tag == 37121), components)
         .when((ifd == F.lit("GPS")) & (tag == 0), F.array_join(F.transform(raw_bytes, lambda b: b.cast("string")), "."))
         .when((ifd == F.lit("IFD0")) & tag.isin(*UTF16_TEXT_TAGS), _strip_nul(F.decode("raw", "UTF-16LE")))
-        .otherwise(_strip_nul(F.decode("raw", "US-ASCII")))
+        .otherwise(_strip_nul(F.regexp_replace(F.decode("raw", "ISO-8859-1"), r"[\x80-\xFF]", "\uFFFD")))
     )
     first = F.try_element_at(F.col("ints"), F.lit(1))
     space = None
@@ -269,10 +268,10 @@ def hash_contents(files: DataFrame, content: str = "head") -> DataFrame:
 
 
 def duplicate_content(files: DataFrame, types: list[str], content: str = "head") -> DataFrame:
-    """Image files sharing a content key (size and SHA-256 of the available bytes), one row per file.
+    """Image files with identical content (size and SHA-256 of all bytes), one row per file.
 
-    ``confirmed`` is true when the hashed bytes are the whole file; otherwise the key is a
-    size-and-prefix match to confirm with a full read.  ``keep`` marks the first path of a group.
+    Files whose whole content is not at hand take no part: equal beginnings do not make copies.
+    ``keep`` marks the first path of a group.
     """
     imgs = files_only(files).filter(F.lower("ext").isin(types)).dropDuplicates(["path"])
     keyed = imgs.select(
@@ -281,7 +280,7 @@ def duplicate_content(files: DataFrame, types: list[str], content: str = "head")
         "size",
         F.concat_ws(":", F.col("size").cast("string"), B.sha256_hex(F.col(content))).alias("content_key"),
         (F.length(content) == F.col("size")).alias("confirmed"),
-    ).filter(F.col("content_key").contains(":") & (F.col("size") > 0))
+    ).filter("confirmed and size > 0")
     groups = keyed.groupBy("content_key").agg(F.count(F.lit(1)).alias("n_copies"), F.min("path").alias("_first"))
     return (
         keyed.join(groups.filter(F.col("n_copies") > 1), "content_key")

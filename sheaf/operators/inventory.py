@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheaf.functions import numbers as N
 from sheaf.functions import paths as P
 from sheaf.functions import text as X
 from sheaf.operators.ordering import rank_in_group
@@ -205,7 +206,7 @@ def repair_extensions(files: DataFrame, formats: DataFrame) -> DataFrame:
         .filter(F.concat(F.lit("."), F.lower("ext")) != F.col("format"))
     )
     claims = typed.select(F.col("dir").alias("scope"), "path", F.concat(P.stem(F.col("name")), F.col("format")).alias("name"))
-    taken = plain_files(files).join(typed.select("dir").distinct(), "dir", "left_semi").select(
+    taken = files.join(typed.select("dir").distinct(), "dir", "left_semi").select(
         F.col("dir").alias("scope"), "name"
     )
     named = assign_free_names(claims, taken)
@@ -257,7 +258,7 @@ def volume_by_source(recent: DataFrame, roots: Sequence[str]) -> DataFrame:
     totals = recent.groupBy("root").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum(F.coalesce("size", F.lit(0))).alias("_bytes")
     )
-    gb = F.round(F.coalesce("_bytes", F.lit(0)).cast("decimal(38,0)") / F.lit(1 << 30).cast("decimal(38,0)"), 2)
+    gb = N.quotient(F.coalesce("_bytes", F.lit(0)), 1 << 30, 2)
     return listed.join(totals, "root", "left").select(
         "root",
         F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files"),
@@ -271,12 +272,13 @@ def plan_conversions(files: DataFrame, root: str, dest: str) -> DataFrame:
     srcs = below(plain_files(files), root).filter(ext_in(VIDEOS_TO_CONVERT)).dropDuplicates(["path"])
     rel = F.substring(F.col("dir"), len(root) + 1, 1 << 30)
     claims = srcs.select(
-        F.concat(F.lit(dest), rel).alias("scope"),
+        F.lower(F.concat(F.lit(dest), rel)).alias("scope"),  # folders that differ only in case are one
         "path",
         F.concat(P.stem(F.col("name")), F.lit(CONVERTED_SUFFIX + ".mp4")).alias("name"),
     )
     named = assign_free_names(claims)
-    return plan(named, "convert", F.concat(F.col("scope"), F.lit("/"), F.col("final_name")), "hevc")
+    folder = F.substring(F.regexp_replace("path", "/[^/]*$", ""), len(root) + 1, 1 << 30)
+    return plan(named, "convert", F.concat(F.lit(dest), folder, F.lit("/"), F.col("final_name")), "hevc")
 
 
 def plan_webp_conversions(files: DataFrame, root: str) -> DataFrame:
@@ -329,9 +331,7 @@ def restore_original_names(files: DataFrame, root: str) -> DataFrame:
     """Cloud files whose name differs from their first revision's name."""
     drive = plain_files(files).filter((F.col("root") == F.lit(root)) & (F.size("revision_names") > 0))
     original = F.col("revision_names")[0]
-    size_mb = F.round(F.col("size").cast("decimal(38,0)") / F.lit(1 << 20).cast("decimal(38,0)"), 3).cast(
-        "decimal(38,3)"
-    ).cast("string")
+    size_mb = N.quotient(F.col("size"), 1 << 20, 3).cast("string")
     return drive.filter(F.col("name") != original).select(
         "name",
         original.alias("original_name"),

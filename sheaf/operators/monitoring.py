@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheaf.functions.numbers import utc_date
 from sheaf.functions import json as J
 
 RUN_COLUMNS = [
@@ -43,7 +44,7 @@ def select_datasets(datasets: DataFrame, workspaces: Sequence[str] = (), refresh
 
 def finished_runs(runs: DataFrame) -> DataFrame:
     """Runs that have ended, with ``day`` = the UTC date of ``end_time``."""
-    return runs.filter(F.col("end_time").isNotNull()).withColumn("day", F.to_date("end_time"))
+    return runs.filter(F.col("end_time").isNotNull()).withColumn("day", utc_date(F.col("end_time")))
 
 
 def latest_run_per_day(runs: DataFrame) -> DataFrame:

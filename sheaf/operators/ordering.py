@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheaf.session import cut_lineage
+
 DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
@@ -157,8 +159,10 @@ def rank_in_group(
     keys = list(keys)
     order_cols = list(order_cols)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(c) for c in keys + order_cols]).withColumn(
-        "_rk_pid", F.spark_partition_id()
+    # Stored once: each new range shuffle would draw its own boundaries, and counts and ranks
+    # must speak of the same partitions.
+    ranged = cut_lineage(
+        df.repartitionByRange(n, *[F.col(c) for c in keys + order_cols]).withColumn("_rk_pid", F.spark_partition_id())
     )
     local = ranged.withColumn(
         "_rk_local", F.row_number().over(Window.partitionBy(*keys, "_rk_pid").orderBy(*order_cols))

@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheaf.functions.numbers import utc_date
 from sheaf.session import cut_lineage
 
 KEY = ["workspace_id", "dataset_id"]
@@ -60,7 +61,7 @@ def daily_outcomes(runs: DataFrame) -> DataFrame:
         )
     )
     return (
-        decided.withColumn("day_num", F.datediff(F.to_date("end_time"), _epoch()))
+        decided.withColumn("day_num", F.datediff(utc_date(F.col("end_time")), _epoch()))
         .groupBy(*KEY, "day_num")
         .agg(
             F.count(F.lit(1)).cast("long").alias("n_decided"),

@@ -105,7 +105,8 @@ def phone_import_plan(files: DataFrame, samples: DataFrame, root: str, run_id: s
     ))
     repair = V.repair_extensions(as_gathered, I.detect_formats(as_gathered))
     webp = V.plan_webp_conversions(as_gathered, root)
-    colour = I.rank_by_color(as_gathered, I.color_profile(samples), run_id)
+    followed = samples.join(gathered.select("path", "target"), "path").drop("path").withColumnRenamed("target", "path")
+    colour = I.rank_by_color(as_gathered, I.color_profile(followed), run_id)
     colour = V.plan(colour, "rename", F.col("target"), "colour")
     out = _step(quarantine, "quarantine")
     for df, name in ((gather, "gather"), (repair, "repair_extensions"), (webp, "convert_webp"), (colour, "sort_by_colour")):

@@ -76,7 +76,12 @@ def start_label_routing(
 
 def read_routed(spark, sink: str) -> DataFrame:
     """The routed rows written so far: ``path, name, route, modified``."""
-    return spark.read.parquet(sink).select("path", "name", "route", "modified")
+    try:
+        return spark.read.parquet(sink).select("path", "name", "route", "modified")
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], "path string, name string, route string, modified timestamp")
 
 
 # the default thermal routing of the 'F:/spool/labels' hot folder, stated over the whole inventory

@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session, the test-data folder and a DuckDB comparison helper."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -39,56 +38,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def duck_rows(sql: str, base_dir: str, tables: list[str]) -> list[tuple]:
-    """Rows of DuckDB ``sql`` over the Parquet tables of ``base_dir`` registered as views."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
-    return [tuple(r) for r in con.execute(sql).fetchall()]
-
-
-def _norm(v):
-    import datetime as dt
-
-    if isinstance(v, float):
-        return None if math.isnan(v) else v
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _sort_key(row: tuple) -> str:
-    return repr(tuple("<float>" if isinstance(v, float) else v for v in row))
-
-
-def normalized(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
-
-
-def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
-    return a == b
-
-
-def assert_same_rows(got, want) -> None:
-    """Same multiset of rows; floats compare with a tight relative tolerance."""
-    g, w = normalized(got), normalized(want)
-    assert len(g) == len(w), (len(g), len(w))
-    for a, b in zip(g, w):
-        assert _close(a, b), (a, b)
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(r) for r in df.collect()]

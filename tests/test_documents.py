@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 
-from conftest import assert_same_rows, spark_rows
+from table_checks import assert_same_rows, spark_rows
 
 from sheaf.operators.documents import (
     DEFAULT_FOOTER,

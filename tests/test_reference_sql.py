@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck_rows, spark_rows
 from sheaf.jobs import inventory, monitoring
 from sheaf.operators import inventory as V
 from sheaf.operators import monitoring as M

@@ -8,7 +8,7 @@ import os
 import random
 from collections import defaultdict
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 
 from sheaf.operators.refresh_risk import (
     daily_outcomes,
