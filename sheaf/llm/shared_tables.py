@@ -34,7 +34,7 @@ def sampled_ids(labels: DataFrame, label: str, per_value: int) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def labelled_texts(docs: DataFrame, ids: DataFrame, label: str, longest: int = 50_000) -> tuple[list[str], list[int]]:
+def labelled_texts(docs: DataFrame, ids: DataFrame, label: str, longest: int = 20_000) -> tuple[list[str], list[int]]:
     """Texts and labels of the documents in ``ids``, a bounded sample.
 
     Texts over ``longest`` characters are left out, so the driver holds a bounded number of bytes.
