@@ -13,9 +13,11 @@ hardly any clean one.  A document is as toxic as its worst word.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -130,13 +132,17 @@ def witnesses(texts: list[str], toxic: list[int]) -> tuple[list[str], list[str]]
     chance would hardly give one such word in the vocabulary.  The rest are then judged by
     their beginnings in the same way, which finds insults with many endings.
     """
-    settings: dict[str, tuple[set[int], set[int]]] = defaultdict(lambda: (set(), set()))
+    number: dict[str, int] = {}
+    seen = array("Q")  # word, label and setting of every place, packed into 64 bits
     for text, label in zip(texts, toxic):
         for sentence in SENTENCE.split(text.lower()):
             words = ["", *re.findall(r"[^\W\d_]+", sentence), ""]
             for before, word, after in zip(words, words[1:], words[2:]):
-                settings[word][int(label)].add(hash((before, after)))
-    counts = {word: (len(clean), len(bad)) for word, (clean, bad) in settings.items()}
+                own = number.setdefault(word, len(number)) << 1 | int(label)
+                seen.append(own << 32 | crc32(f"{before} {after}".encode()))
+    once = np.unique(np.frombuffer(seen, np.uint64)) >> np.uint64(32)
+    totals = np.bincount(once.astype(np.int64), minlength=2 * len(number)).reshape(-1, 2)
+    counts = dict(zip(number, totals.tolist()))
     rate = max(sum(k for _, k in counts.values()), 1) / max(sum(n + k for n, k in counts.values()), 2)
     at_fault = _one_sided(counts, rate)
     beginnings: dict[str, list[int]] = defaultdict(lambda: [0, 0])
@@ -191,18 +197,20 @@ def _machine(bad: list[str], clean: list[str]) -> ToxicityModel:
     """Support vector machine between two lists of words, over a Nyström map of the kernel."""
     words = bad + clean
     row, group, value = _features(words)
-    used, column = np.unique(group, return_inverse=True)
     chosen = np.append(np.arange(len(bad))[:LANDMARKS], len(bad) + np.arange(len(clean))[:LANDMARKS])
     place = np.full(len(words), -1)
     place[chosen] = np.arange(len(chosen))
-    own = place[row] >= 0
+    used = np.unique(group[place[row] >= 0])  # other groups add nothing to a kernel with a landmark
+    shared = np.isin(group, used)
+    row, group, value = row[shared], group[shared], value[shared].astype(np.float32)
+    column, own = np.searchsorted(used, group), place[row] >= 0
     landmarks = np.zeros((len(used), len(chosen)), np.float32)
     np.add.at(landmarks, (column[own], place[row[own]]), value[own])
     by_row = np.argsort(row, kind="stable")
     first = np.searchsorted(row[by_row], np.arange(len(words) + 1))
     kernel = np.zeros((len(words), len(chosen)))
-    for low in range(0, len(words), 1_000):
-        high = min(low + 1_000, len(words))
+    for low in range(0, len(words), 250):
+        high = min(low + 250, len(words))
         part = by_row[first[low] : first[high]]
         if len(part):
             full = low + np.flatnonzero(np.diff(first[low : high + 1]))
