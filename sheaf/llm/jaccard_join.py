@@ -204,8 +204,8 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame
     A linked pair gives a row without ``at``.  With ``common``, each pair also gives the first
     elements of what tells ``b`` from ``a``, the common ones last.  ``at`` is such an element
     together with ``a``; ``near`` marks the earlier half, enough for meeting a longer difference.
-    ``size`` counts the whole difference, ``rest`` the part from this element on, and ``most``
-    what a set linked to ``b`` can differ by.
+    ``size`` counts the whole difference, ``rest`` the part from this element on, and ``whole``
+    the set of ``b``.
     """
     bound, listed = (100 - percent) / (100 + percent), common is not None
 
@@ -235,21 +235,21 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame
                 n = len(at) + linked
                 place = np.arange(n) - linked
                 at = np.append(np.zeros(int(linked), np.uint64), at).view(np.int64)
-                row = np.full(n, a), np.full(n, b), np.full(n, linked), at, place, place <= most // 2, np.full(n, size), np.full(n, most)
+                row = np.full(n, a), np.full(n, b), np.full(n, linked), at, place, place <= most // 2, np.full(n, size), np.full(n, len(y))
                 for column, values in zip(columns, row):
                     column.append(values)
-            a, b, linked, at, place, near, size, most = map(np.concatenate, columns)
+            a, b, linked, at, place, near, size, whole = map(np.concatenate, columns)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(a), pa.array(b), pa.array(linked.astype(bool)), pa.array(at, mask=place < 0),
-                 pa.array(near.astype(bool)), pa.array(size - place), pa.array(size), pa.array(most)],
-                ["a", "b", "linked", "at", "near", "rest", "size", "most"],
+                 pa.array(near.astype(bool)), pa.array(size - place), pa.array(size), pa.array(whole)],
+                ["a", "b", "linked", "at", "near", "rest", "size", "whole"],
             )
 
     x = sets.select(F.col("key").alias("a"), F.col("elements").alias("x"))
     x = x.join(common, "a", "left") if listed else x.withColumn("common", F.lit(None).cast("binary"))
     y = sets.select(F.col("key").alias("b"), F.col("elements").alias("y"))
     both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "common")
-    return both.mapInArrow(compare, "a long, b long, linked boolean, at long, near boolean, rest long, size long, most long")
+    return both.mapInArrow(compare, "a long, b long, linked boolean, at long, near boolean, rest long, size long, whole long")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -280,11 +280,12 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     compared = stored(_compared(pairs, sets, percent, _common_differences(pairs, sets)), "differences")
     lists = compared.where(F.col("at").isNotNull())
     near = lists.where("near").select(
-        "at", *[F.col(c).alias(f"other_{c}") for c in ("b", "linked", "rest", "size", "most")]
+        "at", *[F.col(c).alias(f"other_{c}") for c in ("b", "linked", "rest", "size", "whole")]
     )
-    # Similar sets share at least half of what their differences have beyond ``most``, and
-    # from their first shared element on both lists must still be that long.
-    needed = F.col("size") + F.col("other_size") - F.least("most", "other_most")
+    # Similar sets share at least half of what their differences have beyond the most they may
+    # differ by, and from their first shared element on both lists must still be that long.
+    apart = F.floor((F.col("whole") + F.col("other_whole")) * (100 - percent) / (100 + percent) + 1e-9)
+    needed = F.col("size") + F.col("other_size") - apart
     further = (
         lists.join(near, "at")
         .where("b != other_b and other_size <= size and not (linked and other_linked)")
