@@ -39,7 +39,7 @@ SURPLUS = 1.2
 SMALL = 100
 HIGH_BITS = np.uint64(48)
 #: Members of a group that show which differences from its center are common.
-SHOWN = 64
+SHOWN = 32
 
 
 def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,8 +192,10 @@ def _common_differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 common.append(element[np.argsort(n, kind="stable")].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(common, pa.binary())], ["a", "common"])
 
-    shown = pairs.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(SHOWN)).alias("place")).agg(F.min("b").alias("key"))
-    members = shown.join(sets, "key").groupBy("a").agg(F.collect_list("elements").alias("members")).where(F.size("members") > 2)
+    # Only large groups need it: a small one has few pairs whatever the order.
+    places = pairs.groupBy("a", F.pmod(F.xxhash64("b"), F.lit(SHOWN)).alias("place")).agg(F.min("b").alias("key"))
+    shown = places.groupBy("a").agg(F.collect_list("key").alias("keys")).where(F.size("keys") >= SHOWN // 2)
+    members = shown.select("a", F.explode("keys").alias("key")).join(sets, "key").groupBy("a").agg(F.collect_list("elements").alias("members"))
     centers = sets.select(F.col("key").alias("a"), "elements")
     return members.join(centers, "a").select("a", "elements", "members").mapInArrow(count, "a long, common binary")
 
