@@ -9,7 +9,7 @@ Only the last sequence of all can be short.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -17,22 +17,29 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheaf.llm.byte_bpe import SLICE_BYTES, ChunkIds
+from sheaf.llm.byte_bpe import ChunkIds
 from sheaf.llm.shared_tables import stored
 from sheaf.llm.text_arrays import slices
 
 END_ID = (0).to_bytes(4, "little")
+#: Chunks handed to the tokenizer at a time; its results take many times their own size.
+CHUNKS_AT_ONCE = 1 << 14
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> ChunkIds:
+def _tokenizer(definition: str) -> Callable[[list[str]], list[list[int]]]:
     """One per worker process and tokenizer."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # names of special tokens inside a text are ordinary text
-    return ChunkIds(lambda chunks: [e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+
+    def encode_chunks(chunks: list[str]) -> list[list[int]]:
+        parts = (chunks[i : i + CHUNKS_AT_ONCE] for i in range(0, len(chunks), CHUNKS_AT_ONCE))
+        return [e.ids for part in parts for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+
+    return encode_chunks
 
 
 def token_rows(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
@@ -41,8 +48,9 @@ def token_rows(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
         definition = f.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part, before = _tokenizer(definition), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text", SLICE_BYTES):
+        # Known words are kept for one task only: workers go on to other stages, which need the memory.
+        ids_of, part, before = ChunkIds(_tokenizer(definition)), TaskContext.get().partitionId(), 0
+        for batch in slices(batches, "text"):
             ids = [i + END_ID for i in ids_of(batch.column(1))]
             at = []
             for row in ids:
