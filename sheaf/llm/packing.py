@@ -24,6 +24,8 @@ from sheaf.llm.text_arrays import slices
 END_ID = (0).to_bytes(4, "little")
 #: Chunks handed to the tokenizer at a time; its results take many times their own size.
 CHUNKS_AT_ONCE = 1 << 14
+#: Larger slices than elsewhere, since each encodes a repeated word once.
+SLICE_BYTES = 2 << 20
 
 
 @lru_cache(maxsize=2)
@@ -50,7 +52,7 @@ def token_rows(docs: DataFrame, tokenizer_file: str, text: str = "text") -> Data
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Known words are kept for one task only: workers go on to other stages, which need the memory.
         ids_of, part, before = ChunkIds(_tokenizer(definition)), TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             ids = [i + END_ID for i in ids_of(batch.column(1))]
             at = []
             for row in ids:
