@@ -64,6 +64,18 @@ def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(out) if out else grams, first
 
 
+def to_bytes(elements: np.ndarray) -> bytes:
+    """The six low bytes of each element, all that a 48-bit hash has."""
+    return elements.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def from_bytes(data: bytes) -> np.ndarray:
+    """Elements written by ``to_bytes``."""
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.reshape(-1).view("<u8")
+
+
 def set_keys(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A 64-bit key of each whole set; 0 for an empty one."""
     total = np.append(np.uint64(0), np.cumsum(mixed(elements + np.uint64(1))))
@@ -164,12 +176,12 @@ def _signed_classes(docs: DataFrame, size: int, similarity: float) -> DataFrame:
 
 
 def _elements(docs: DataFrame, size: int) -> DataFrame:
-    """``key`` and ``elements`` (binary, ascending 64-bit) of each row of ``docs`` (``key, text``)."""
+    """``key`` and ``elements`` (``to_bytes``, ascending) of each row of ``docs`` (``key, text``)."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             elements, first = gram_sets(batch.column(1), size)
-            sets = [elements[a:b].tobytes() for a, b in zip(first, first[1:])]
+            sets = [to_bytes(elements[a:b]) for a, b in zip(first, first[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["key", "elements"])
 
     return docs.mapInArrow(read, "key long, elements binary")
@@ -185,8 +197,8 @@ def _common_differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             common = []
             for center, members in zip(batch.column(1), batch.column(2)):
-                center = np.frombuffer(center.as_py(), np.uint64)
-                differing = [np.setxor1d(center, np.frombuffer(m.as_py(), np.uint64), assume_unique=True) for m in members]
+                center = from_bytes(center.as_py())
+                differing = [np.setxor1d(center, from_bytes(m.as_py()), assume_unique=True) for m in members]
                 element, n = np.unique(np.concatenate(differing), return_counts=True)
                 element, n = element[n > 1], n[n > 1]
                 common.append(element[np.argsort(n, kind="stable")].tobytes())
@@ -229,7 +241,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame
         for batch in batches:
             columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(8)]
             for a, b, x, y, usual in zip(*(c.to_pylist() for c in batch.columns)):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = from_bytes(x), from_bytes(y)
                 place = np.minimum(np.searchsorted(x, y), len(x) - 1)
                 both = int((x[place] == y).sum())
                 linked = 100 * both >= percent * (len(x) + len(y) - both)
@@ -279,7 +291,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).select("key", "text")
     sets = stored(_elements(chosen, size).dropDuplicates(["key"]), "elements")
 
-    compared = stored(_compared(pairs, sets, percent, _common_differences(pairs, sets)), "differences")
+    common = stored(_common_differences(pairs, sets), "common")
+    compared = stored(_compared(pairs, sets, percent, common), "differences")
     lists = compared.where(F.col("at").isNotNull())
     near = lists.where("near").select(
         "at", *[F.col(c).alias(f"other_{c}") for c in ("b", "linked", "rest", "size", "whole")]

@@ -13,10 +13,13 @@ from sheaf.session import ensure_checkpoint_dir
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the folder of ``spark.checkpoint.dir`` and return a reader of it.
 
-    The rows are computed a single time and survive the loss of any executor.
+    The rows are computed a single time and survive the loss of any executor.  Spark deletes the
+    shuffle files behind them when the driver collects garbage, which is asked for here because
+    a driver with little work of its own may not do so for half an hour.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
