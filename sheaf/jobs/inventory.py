@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sheaf.operators import images as I
 from sheaf.operators import inventory as V
 from sheaf.plans import workflows as W
-from sheaf.sources.sinks import append_table, output_root, replace_report
+from sheaf.sources.sinks import append_table, output_root, replace_report, write_snapshot
 from sheaf.tables import read_table
 
 PHOTO_ROOT = "//nas-a1/photos"
@@ -23,6 +24,10 @@ VIDEO_OUT = "//nas-b2/out"
 CONVERTED_OUT = "//nas-b2/converted"
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 DEFAULT_RUN_ID = "000000"
+#: Two days; the second run of the first day replaces what the first one stored.
+SNAPSHOT_RUNS = tuple(
+    dt.datetime(*day, tzinfo=dt.timezone.utc) for day in ((2025, 12, 25), (2026, 1, 1), (2025, 12, 25, 12))
+)
 
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -203,3 +208,27 @@ def rename_change_log(
     stamped = W.stamp_plan(rows, run_ts)
     append_table(stamped, log_path or f"{output_root(spark)}/rename_change_log")
     return stamped
+
+
+def folder_size_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files and bytes in and below every folder."""
+    return V.folder_sizes(_files(spark, base_dir))
+
+
+def gateway_log_snapshot(
+    spark: SparkSession,
+    base_dir: str,
+    runs: Sequence[dt.datetime] = SNAPSHOT_RUNS,
+    days: int = 7,
+    roots: Sequence[str] = LOG_ROOTS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store the recent gateway logs of each run under its UTC day, then return the whole snapshot.
+
+    A run replaces its own day and leaves the others.  Without ``out_dir`` the snapshot starts empty.
+    """
+    path = out_dir or f"{output_root(spark)}/gateway_log_snapshot-{uuid.uuid4().hex}"
+    for as_of in runs:
+        write_snapshot(V.log_snapshot(V.recent_files(_files(spark, base_dir), roots, as_of, days)), path, as_of.date(), "root")
+    schema = "day date, root string, path string, relative_path string, size long, modified timestamp, head binary"
+    return spark.read.schema(schema).parquet(path).select("day", "root", "path", "relative_path", "size", "modified", "head")

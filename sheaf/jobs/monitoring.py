@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.operators import monitoring as M
+from sheaf.operators import refresh_series
 from sheaf.sources.sinks import output_root, write_days, write_report
 from sheaf.tables import read_table
 
@@ -145,3 +146,36 @@ def refresh_failure_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     from sheaf.operators.refresh_risk import refresh_failure_risk as score
 
     return score(_runs(spark, base_dir), _datasets(spark, base_dir))
+
+
+def refresh_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unbroken series of failed refreshes, how long it lasted and when the dataset recovered."""
+    return refresh_series.outages(_runs(spark, base_dir))
+
+
+def refresh_concurrency_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, the most refreshes that ran at the same time, and when."""
+    return refresh_series.concurrency_peaks(_runs(spark, base_dir))
+
+
+def refresh_error_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which faults recur, how often and in how many datasets."""
+    return refresh_series.error_patterns(_runs(spark, base_dir))
+
+
+def source_access_gaps(spark: SparkSession, base_dir: str, principals: Sequence[str] | None = None) -> DataFrame:
+    """Gateway sources that a principal (default: all of the grant log) still cannot read."""
+    log = read_table(spark, base_dir, "grant_log")
+    names = log if principals is None else spark.createDataFrame([(p,) for p in principals], "identifier string")
+    return M.access_gaps(names, read_table(spark, base_dir, "gateway_sources"), read_table(spark, base_dir, "source_users"), log)
+
+
+def dataset_takeover_plan(
+    spark: SparkSession, base_dir: str, workspaces: Sequence[str] = (), out_dir: str | None = None
+) -> DataFrame:
+    """Requests that take over the datasets of the chosen workspaces; writes a report of those that match no gateway."""
+    chosen = M.select_datasets(_datasets(spark, base_dir), workspaces, refreshable_only=False)
+    matches = M.match_connections(chosen, read_table(spark, base_dir, "gateway_sources"))
+    folder = out_dir or f"{output_root(spark)}/dataset_takeover"
+    write_report(M.unmatched_datasets(chosen, matches), folder, "skipped_datasets", dt.datetime.now(dt.timezone.utc))
+    return M.takeover_requests(chosen, matches)

@@ -251,6 +251,52 @@ def recent_files(files: DataFrame, roots: Sequence[str], as_of: dt.datetime, day
     )
 
 
+def folder_sizes(files: DataFrame) -> DataFrame:
+    """Per folder at or below a root: files and bytes at any depth below it, and directly in it.
+
+    Files add up in their own folder first, so only folders are spread over their ancestors.
+    A path listed twice counts once, with its greatest size and latest time.
+    """
+
+    def ancestors(path: Column) -> Column:
+        parts = F.split(path, "/")
+        return F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, 1, i), "/"))
+
+    listed = files.where("not is_dir and path is not null").groupBy("path").agg(
+        F.max(F.coalesce("size", F.lit(0))).alias("size"), F.max("modified").alias("modified")
+    )
+    parent = F.regexp_extract("path", "(?s)^(.*)/", 1)
+    own = listed.where(F.col("path").contains("/")).groupBy(parent.alias("own")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"), F.max("modified").alias("modified")
+    )
+    empty = files.where("is_dir and path is not null").select(F.col("path").alias("folder")).distinct()
+    direct = F.col("folder") == F.col("own")
+    totals = (
+        own.withColumn("folder", F.explode(ancestors(F.col("own"))))
+        .unionByName(empty, allowMissingColumns=True)
+        .groupBy("folder")
+        .agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_files"),
+            F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+            F.coalesce(F.sum(F.when(direct, F.col("n"))), F.lit(0)).alias("own_files"),
+            F.coalesce(F.sum(F.when(direct, F.col("bytes"))), F.lit(0)).alias("own_bytes"),
+            F.max("modified").alias("last_modified"),
+        )
+    )
+    roots = files.select(F.col("root").alias("above")).distinct()
+    inside = totals.select("folder", F.explode(ancestors(F.col("folder"))).alias("above")).join(roots, "above", "left_semi")
+    return totals.join(inside.select("folder"), "folder", "left_semi")
+
+
+def log_snapshot(recent: DataFrame) -> DataFrame:
+    """One row per root and path of ``recent``: the listing changed last, with its path below the root."""
+    rest = ["size", "head"]
+    last = recent.groupBy("root", "path").agg(F.max(F.struct("modified", "file_id", *rest)).alias("f"))
+    prefix = F.concat("root", F.lit("/"))
+    below = F.when(F.startswith("path", prefix), F.substr("path", F.length(prefix) + 1)).otherwise(F.col("path"))
+    return last.select("root", "path", below.alias("relative_path"), "f.size", "f.modified", "f.head")
+
+
 def volume_by_source(recent: DataFrame, roots: Sequence[str]) -> DataFrame:
     """Per listed root (also those without files): file count and total size in GiB to 2 places."""
     spark = recent.sparkSession

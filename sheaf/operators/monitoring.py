@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.functions.numbers import utc_date
@@ -89,9 +89,10 @@ def parse_run_errors(runs: DataFrame, payload: str = "service_exception_json") -
     return runs.withColumns({"error_code": code, "error_description": desc})
 
 
-def run_error_details(runs: DataFrame) -> DataFrame:
+def run_error_details(runs: DataFrame, *more: str) -> DataFrame:
+    """Error code and description of every distinct failed run, with ``more`` of its columns."""
     failed = runs.select(*RUN_COLUMNS).distinct().filter(F.col("status") == F.lit("Failed"))
-    return parse_run_errors(failed).select("request_id", "dataset_id", "error_code", "error_description")
+    return parse_run_errors(failed).select("request_id", "dataset_id", "error_code", "error_description", *more)
 
 
 REPORT_COLUMNS = [
@@ -324,19 +325,14 @@ def gateway_source_coverage(gateway_sources: DataFrame, matches: DataFrame) -> D
 
 # --- access grants ---------------------------------------------------------------------
 
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def plan_grants(principals: DataFrame, gateway_sources: DataFrame) -> DataFrame:
     """Each principal as 'User' on every gateway and as 'Read' on every gateway data source.
 
-    The result is the product of principals and sources by definition.  The principal list
-    is broadcast only after its row count is checked; a longer list falls back to a
-    shuffled product.
+    The result is the product of principals and sources by definition; Spark chooses from the
+    sizes whether the principals are broadcast.
     """
-    names = principals.select("identifier").distinct()
-    n = names.count()
-    side = F.broadcast(names) if n <= BROADCAST_ROW_LIMIT else names
+    side = principals.select("identifier").distinct()
     gateways = gateway_sources.select("gateway_id").distinct()
     users = gateways.crossJoin(side).select(
         "identifier",
@@ -351,8 +347,8 @@ def plan_grants(principals: DataFrame, gateway_sources: DataFrame) -> DataFrame:
     return users.unionByName(reads)
 
 
-def audit_access(grant_log: DataFrame, source_users: DataFrame) -> DataFrame:
-    """Latest attempt per (gateway, source, identifier), its grant outcome and its confirmation."""
+def latest_attempts(grant_log: DataFrame) -> DataFrame:
+    """The latest grant attempt per (gateway, source, identifier), as the struct ``_a``."""
     order = F.struct(
         (-F.unix_micros("attempted_at")).alias("t"),
         F.col("grant_error").isNotNull().alias("ge_set"),
@@ -362,17 +358,26 @@ def audit_access(grant_log: DataFrame, source_users: DataFrame) -> DataFrame:
         F.col("grant_error").alias("grant_error"),
         F.col("verify_error").alias("verify_error"),
     )
-    latest = grant_log.groupBy("gateway_id", "source_id", "identifier").agg(F.min(order).alias("_a"))
+    return grant_log.groupBy("gateway_id", "source_id", "identifier").agg(F.min(order).alias("_a"))
+
+
+def grant_outcome(error: Column) -> Column:
+    """'granted', 'skip' for a refusal of an unknown principal, or 'warning' for any other error."""
+    return (
+        F.when(error.isNull(), F.lit("granted"))
+        .when(F.lower(error).contains(INVALID_PRINCIPAL.lower()), F.lit("skip"))
+        .otherwise(F.lit("warning"))
+    )
+
+
+def audit_access(grant_log: DataFrame, source_users: DataFrame) -> DataFrame:
+    """Latest attempt per (gateway, source, identifier), its grant outcome and its confirmation."""
+    latest = latest_attempts(grant_log)
     rights = source_users.groupBy("gateway_id", "source_id", F.lower("identifier").alias("_who")).agg(
         F.min("access_right").alias("_right")
     )
     joined = latest.withColumn("_who", F.lower("identifier")).join(rights, ["gateway_id", "source_id", "_who"], "left")
-    ge, ve = F.col("_a.grant_error"), F.col("_a.verify_error")
-    grant_status = (
-        F.when(ge.isNull(), F.lit("granted"))
-        .when(F.lower(ge).contains(INVALID_PRINCIPAL.lower()), F.lit("skip"))
-        .otherwise(F.lit("warning"))
-    )
+    ve = F.col("_a.verify_error")
     verify_status = (
         F.when(ve.isNotNull(), F.lit("unverifiable"))
         .when(F.col("_right").isNotNull(), F.lit("confirmed"))
@@ -382,12 +387,57 @@ def audit_access(grant_log: DataFrame, source_users: DataFrame) -> DataFrame:
         "gateway_id",
         "source_id",
         "identifier",
-        grant_status.alias("grant_status"),
+        grant_outcome(F.col("_a.grant_error")).alias("grant_status"),
         verify_status.alias("verify_status"),
         F.when(verify_status == F.lit("confirmed"), F.col("_right")).alias("access_right"),
     )
 
 
+def access_gaps(
+    principals: DataFrame, gateway_sources: DataFrame, source_users: DataFrame, grant_log: DataFrame
+) -> DataFrame:
+    """Gateway sources that a principal (ignoring case) cannot read, with the outcome of its last attempt."""
+    lower = F.lower("identifier").alias("identifier")
+    sources = gateway_sources.select("gateway_id", "source_id", F.col("name").alias("source_name"), "source_type")
+    key = ["identifier", "gateway_id", "source_id"]
+    missing = sources.crossJoin(principals.select(lower).dropna().distinct()).join(
+        source_users.select(lower, "gateway_id", "source_id"), key, "left_anti"
+    )
+    tried = latest_attempts(grant_log.withColumn("identifier", F.lower("identifier")))
+    outcome = F.when(F.col("_a").isNull(), "not_tried").otherwise(grant_outcome(F.col("_a.grant_error")))
+    return missing.join(tried, key, "left").select(
+        *key, "source_name", "source_type", F.timestamp_micros(-F.col("_a.t")).alias("last_attempt"), outcome.alias("status")
+    )
+
+
+def takeover_requests(datasets: DataFrame, matches: DataFrame) -> DataFrame:
+    """The service requests that take over each dataset, bind it to its gateways and renew its credentials.
+
+    ``seq`` orders a dataset's requests.  Requests are only listed, never sent, and no secret is in them.
+    """
+    base = F.concat(F.lit("groups/"), "workspace_id", F.lit("/datasets/"), "dataset_id")
+    chosen = datasets.select("dataset_id", base.alias("base")).distinct()
+    none = F.lit(None).cast("string")
+
+    def requests(rows: DataFrame, step: int, name: str, method: str, url: Column, **known: Column) -> DataFrame:
+        rest = [known.get(c, none).alias(c) for c in ("gateway_id", "source_id", "body")]
+        return rows.select("dataset_id", F.lit(step).alias("step"), F.lit(name).alias("request"), F.lit(method).alias("method"), url.alias("url"), *rest)
+
+    gateway, source = F.col("gateway_id"), F.col("source_id")
+    binds = binding_sets(matches).join(chosen, "dataset_id")
+    renewals = matches.join(chosen, "dataset_id")
+    rows = (
+        requests(chosen, 1, "take_over", "POST", F.concat("base", F.lit("/Default.TakeOver")))
+        .unionByName(requests(binds, 2, "bind", "POST", F.concat("base", F.lit("/Default.BindToGateway")), gateway_id=gateway, body=F.col("body")))
+        .unionByName(requests(
+            renewals, 3, "credentials", "PATCH", F.concat(F.lit("gateways/"), gateway, F.lit("/datasources/"), source),
+            gateway_id=gateway, source_id=source,
+        ))
+    )
+    order = Window.partitionBy("dataset_id").orderBy("step", "gateway_id", "source_id")
+    return rows.select("dataset_id", F.row_number().over(order).alias("seq"), "request", "method", "url", "gateway_id", "source_id", "body")
+
+
 # --- credential expiry -----------------------------------------------------------------
 
 
