@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sheaf.operators import monitoring as M
 from sheaf.operators import refresh_series
+from sheaf.session import cut_lineage
 from sheaf.sources.sinks import output_root, write_days, write_report
 from sheaf.tables import read_table
 
@@ -66,9 +67,10 @@ def failed_refresh_report(
 
 def failed_refresh_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The failed-refresh report of every day, written partitioned by day (a rerun replaces its days)."""
-    report = M.failed_refresh_backfill(_datasets(spark, base_dir), _runs(spark, base_dir))
+    runs = _runs(spark, base_dir)
+    report = cut_lineage(M.failed_refresh_backfill(_datasets(spark, base_dir), runs))
     path = out_dir or f"{output_root(spark)}/failed_refresh_backfill"
-    write_days(report, path)
+    write_days(report, path, M.finished_runs(runs))
     return report
 
 
