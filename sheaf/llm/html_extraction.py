@@ -9,7 +9,7 @@ the like are dropped by element and by name before scoring.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -20,14 +20,22 @@ from sheaf.llm.text_arrays import slices
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is never part of an article.
 DROPPED = frozenset(
-    "script style noscript template head nav footer aside form button select textarea iframe svg canvas object dialog menu".split()
+    "script style noscript template title nav footer aside button select textarea iframe svg canvas object dialog menu".split()
 )
 BLOCKS = frozenset(
     "html body main article section div header p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th"
-    " blockquote pre figure figcaption address hr details summary fieldset".split()
+    " blockquote pre figure figcaption address hr details summary fieldset form".split()
 )
-#: An opening tag ends an open element of these kinds: paragraphs end at any block, items at the next item.
-ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+STRUCTURE = BLOCKS | DROPPED
+#: Their opening tags end an open paragraph.
+AFTER_PARAGRAPH = BLOCKS | {"nav", "footer", "aside", "dialog", "menu"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TABLE_PARTS = frozenset("caption thead tbody tfoot tr td th".split())
+#: An opening tag ends open elements of these kinds: items end at the next item, cells at the next cell or row.
+ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "caption"}, "th": {"td", "th", "caption"},
+    "tr": {"tr", "td", "th", "caption"}, **dict.fromkeys(("thead", "tbody", "tfoot"), TABLE_PARTS), **dict.fromkeys(HEADINGS, HEADINGS),
+}
 #: Words of class, id or role that mark an element as not belonging to the article.
 SIDE_NAME = re.compile(
     r"(?:^|[-_\s])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|aside|footer|masthead|header|"
@@ -39,74 +47,102 @@ SPACE = re.compile(r"\s+")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "score")
+    __slots__ = ("tag", "parent", "dropped", "parts", "score", "points", "total", "linked", "size")
 
-    def __init__(self, tag: str, parent: Element | None) -> None:
-        self.tag, self.parent, self.score = tag, parent, 0.0
+    def __init__(self, tag: str, parent: Element | None, dropped: bool = False) -> None:
+        self.tag, self.parent, self.dropped, self.score = tag, parent, dropped, 0.0
         self.parts: list[Element | str] = []
 
 
 class TreeBuilder(HTMLParser):
-    """Elements and text of a page; dropped elements leave nothing behind."""
+    """Elements and text of a page.
+
+    Dropped elements open and end like all others, so one without an end tag takes nothing after
+    it along, but they and their text are in no element's ``parts``.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
-        self.dropping: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.dropping:
-            if tag not in VOID:
-                self.dropping.append(tag)
+        if tag in ("html", "head", "body"):
+            if tag == "body":
+                self.end_dropped()
             return
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        if tag in BLOCKS:
+        if tag in AFTER_PARAGRAPH:
             self.close_open({"p"})
         if tag in ENDS:
             self.close_open(ENDS[tag])
-        if tag in ("html", "body"):
-            return
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        if tag in DROPPED or hidden or tag not in ("article", "main") and SIDE_NAME.search(names):
-            if tag not in VOID:
-                self.dropping.append(tag)
-            return
-        if tag == "br":
-            self.at.parts.append(" ")
-        element = Element(tag, self.at)
-        self.at.parts.append(element)
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
+        named = tag not in ("article", "main") and SIDE_NAME.search(names)
+        element = Element(tag, self.at, bool(self.at.dropped or hidden or tag in DROPPED or named))
+        if not element.dropped:
+            if tag == "br":
+                self.at.parts.append(" ")
+            self.at.parts.append(element)
         if tag not in VOID:
             self.at = element
 
-    def close_open(self, tags: set[str]) -> None:
-        """End the nearest open element of ``tags`` unless a container stands between."""
-        node = self.at
-        while node.parent and node.tag not in tags:
-            if node.tag in BLOCKS and node.tag not in ("p", "td", "th"):
-                return
+    def end_dropped(self) -> None:
+        while self.at.dropped and self.at.parent:
+            self.at = self.at.parent
+
+    def close_open(self, tags: Set[str]) -> None:
+        """End the open elements of ``tags`` unless a container stands between."""
+        through = tags | {"div", "p", "address"} if tags & {"li", "dd"} else tags
+        node, last = self.at, None
+        while node.parent and (node.tag in through or node.tag not in STRUCTURE or tags <= TABLE_PARTS and node.tag != "table"):
+            if node.tag in tags:
+                last = node
             node = node.parent
-        if node.parent:
-            self.at = node.parent
+        if last:
+            self.at = last.parent
 
     def handle_endtag(self, tag: str) -> None:
-        if self.dropping:
-            if tag in self.dropping:
-                while self.dropping.pop() != tag:
-                    pass
-            return
+        if tag == "head":
+            self.end_dropped()
+        same = HEADINGS if tag in HEADINGS else {tag}
         node = self.at
-        while node.parent and node.tag != tag:
-            if tag not in BLOCKS and node.tag in BLOCKS:
+        while node.parent and node.tag not in same:
+            if tag not in STRUCTURE and node.tag in STRUCTURE:
+                return
+            if not node.dropped and (node.tag == "table" or node.tag in TABLE_PARTS and tag not in TABLE_PARTS and tag != "table"):
                 return
             node = node.parent
         if node.parent:
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.dropping:
+        if not self.at.dropped:
             self.at.parts.append(data)
 
 
+def _measure(root: Element) -> list[Element]:
+    """All elements in page order, with ``points`` of paragraphs, ``total`` and ``linked`` characters and ``size`` of each subtree."""
+    found, stack = [], [(root, False)]
+    while stack:
+        node, link = stack.pop()
+        link = link or node.tag == "a"
+        found.append(node)
+        node.total = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        node.linked = node.total * link
+        node.points, node.size = _points(node), 1
+        stack.extend((p, link) for p in reversed(node.parts) if isinstance(p, Element))
+    for node in reversed(found[1:]):
+        up = node.parent
+        up.total, up.linked = up.total + node.total, up.linked + node.linked
+        up.points, up.size = up.points + node.points, up.size + node.size
+    return found
+
+
+def _points(node: Element) -> float:
+    """Points of the text that lies in ``node`` and in no block below it."""
+    own = "".join(_inline(node)) if node.tag in BLOCKS else ""
+    return 1 + own.count(",") + min(len(own) / 100, 3) if own.strip() else 0
+
+
 def blocks_of(element: Element) -> Iterator[str]:
     """Text of each block under ``element`` in page order, white space made single."""
     open_text: list[str] = []
@@ -130,37 +166,16 @@ def blocks_of(element: Element) -> Iterator[str]:
         yield text
 
 
-def _lengths(element: Element, in_link: bool = False) -> tuple[int, int]:
-    """(characters, characters inside links) of the text under ``element``."""
-    total = linked = 0
-    stack = [(element, in_link)]
-    while stack:
-        node, link = stack.pop()
-        link = link or node.tag == "a"
-        for part in node.parts:
-            if isinstance(part, str):
-                n = len(part.strip())
-                total += n
-                linked += n * link
-            else:
-                stack.append((part, link))
-    return total, linked
-
-
 def main_text(html: str) -> str:
     """The article of a page: its blocks joined by blank lines, empty if there is none."""
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
     scored: dict[int, Element] = {}
-    stack = [builder.root]
-    while stack:
-        node = stack.pop()
-        stack.extend(p for p in node.parts if isinstance(p, Element))
-        own = "".join(_inline(node)) if node.tag in BLOCKS or node.parent is None else ""
-        if not own.strip():
+    for node in _measure(builder.root):
+        points = _points(node)
+        if not points:
             continue
-        points = 1 + own.count(",") + min(len(own) / 100, 3)
         holder = node.parent if node.tag not in ("div", "section", "article", "main", "td") and node.parent else node
         while holder:
             holder.score += points
@@ -169,8 +184,7 @@ def main_text(html: str) -> str:
     if not scored:
         return ""
     for node in scored.values():
-        total, linked = _lengths(node)
-        node.score *= 1 - linked / max(total, 1)
+        node.score *= 1 - node.linked / max(node.total, 1)
     best = max(scored.values(), key=lambda e: e.score)
     while best.parent and best.parent.parent and best.tag not in ("article", "main") and _inside_article(best):
         best = best.parent
@@ -180,9 +194,8 @@ def main_text(html: str) -> str:
     for part in best.parent.parts:
         if isinstance(part, str):
             continue
-        total, linked = _lengths(part)
         worthy = part.score >= 0.2 * best.score or part.tag in ("p", "h1", "h2", "h3", "blockquote", "ul", "ol", "table", "pre")
-        if part is best or worthy and linked <= 0.3 * total:
+        if part is best or worthy and part.linked <= 0.3 * part.total:
             out.extend(blocks_of(part))
     return "\n\n".join(out)
 

@@ -165,6 +165,15 @@ def test_article_text_without_surroundings():
     assert html_extraction.main_text("<nav><a href=x>Home</a></nav>") == ""
 
 
+@pytest.mark.parametrize("before", [
+    "<html><head><title>T</title><meta charset=utf-8><body>",
+    '<ul><li class="menu">Home<li class="menu">About</ul>',
+    '<table><tr><td class="menu">Home<td>',
+])
+def test_dropped_elements_without_end_tags_leave_the_article(before):
+    assert html_extraction.main_text(f"{before}<article><p>First part, whole.<p>Second part.</article>") == "First part, whole.\n\nSecond part."
+
+
 def test_languages_held_out(spark):
     rng = random.Random(1)
     sounds = {"xx": ["ka", "ro", "mi", "tu"], "yy": ["sch", "ei", "lt", "un"], "zz": ["ou", "re", "qu", "ent"]}
