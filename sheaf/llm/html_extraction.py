@@ -36,13 +36,15 @@ ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "caption"}, "th": {"td", "th", "caption"},
     "tr": {"tr", "td", "th", "caption"}, **dict.fromkeys(("thead", "tbody", "tfoot"), TABLE_PARTS), **dict.fromkeys(HEADINGS, HEADINGS),
 }
-#: Words of class, id or role that mark an element as not belonging to the article.
+#: Whole classes, ids or roles that mark an element as not belonging to the article.
 SIDE_NAME = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|aside|footer|masthead|header|"
+    r"(?<!\S)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|aside|footer|masthead|header|"
     r"cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|recommend\w*|"
-    r"comments?|commentlist|disqus|replies|respond|toolbar|pagination|search|login|complementary|contentinfo|navigation)(?:$|[-_\s])",
+    r"(?P<talk>comments?|commentlist|disqus|replies|respond)|toolbar|pagination|search|login|complementary|contentinfo)(?!\S)",
     re.I,
 )
+#: Elements that such a name does not take out of an article.
+NAMED_FREELY = HEADINGS | {"article", "main", "thead", "tr", "th"}
 SPACE = re.compile(r"\s+")
 
 
@@ -64,6 +66,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
+        self.sides: list[tuple[Element, re.Match[str], str]] = []  # with the name found, and the id if only that has it
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -75,13 +78,18 @@ class TreeBuilder(HTMLParser):
         if tag in ENDS:
             self.close_open(ENDS[tag])
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        named = tag not in ("article", "main") and SIDE_NAME.search(names)
-        element = Element(tag, self.at, bool(self.at.dropped or hidden or tag in DROPPED or named))
+        element = Element(tag, self.at, self.at.dropped or hidden or tag in DROPPED)
         if not element.dropped:
             if tag == "br":
                 self.at.parts.append(" ")
             self.at.parts.append(element)
+            if tag not in NAMED_FREELY:
+                own_id = next((v for k, v in attrs if k == "id" and v), "")
+                name = SIDE_NAME.search(" ".join(v for k, v in attrs if k in ("class", "role") and v))
+                if name:
+                    self.sides.append((element, name, ""))
+                elif name := SIDE_NAME.fullmatch(own_id):
+                    self.sides.append((element, name, own_id))
         if tag not in VOID:
             self.at = element
 
@@ -143,6 +151,35 @@ def _points(node: Element) -> float:
     return 1 + own.count(",") + min(len(own) / 100, 3) if own.strip() else 0
 
 
+def _drop_sides(builder: TreeBuilder) -> None:
+    """Take out elements named as menus, adverts and the like, but not what such a name does not describe.
+
+    That is a section whose id is its heading, and an element with most of the page's points
+    unless an article stands elsewhere.  Comments may outweigh the article, so they stay only
+    if they hold the page's main heading.
+    """
+    found = _measure(builder.root)
+    place = {id(node): i for i, node in enumerate(found)}
+    articles = [i for i, node in enumerate(found) if node.tag in ("article", "main") and node.points]
+    for element, name, own_id in builder.sides:
+        first = place[id(element)]
+        end = first + element.size
+        if own_id and not name["talk"] and element.linked <= 0.3 * element.total:
+            heading = next((n for n in found[first:end] if n.tag in HEADINGS), None)
+            if heading and re.sub(r"\W", "", "".join(_inline(heading))).lower() == own_id.lower():
+                continue
+        if element.points > builder.root.points / 2:
+            if name["talk"]:
+                kept = any(n.tag == "h1" for n in found[first:end])
+            else:
+                kept = all(first < i < end or i < first < i + found[i].size for i in articles)
+            if kept:
+                continue
+        element.dropped = True
+    for node in found:
+        node.parts = [p for p in node.parts if isinstance(p, str) or not p.dropped]
+
+
 def blocks_of(element: Element) -> Iterator[str]:
     """Text of each block under ``element`` in page order, white space made single."""
     open_text: list[str] = []
@@ -171,6 +208,8 @@ def main_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    if builder.sides:
+        _drop_sides(builder)
     scored: dict[int, Element] = {}
     for node in _measure(builder.root):
         points = _points(node)

@@ -174,6 +174,17 @@ def test_dropped_elements_without_end_tags_leave_the_article(before):
     assert html_extraction.main_text(f"{before}<article><p>First part, whole.<p>Second part.</article>") == "First part, whole.\n\nSecond part."
 
 
+@pytest.mark.parametrize("page, want", [
+    ('<article><section id="search-algorithms"><h2 id="related-work">Older work</h2><p id="side-effects">One.</section><p>Two.</article>', "Older work|One.|Two."),
+    ('<article><p>One.<section id="search"><h2>Search</h2><p>Two.</section><div class="wide ad">Buy</div></article>', "One.|Search|Two."),
+    ('<div class="content has-sidebar"><p>One.<p>Two.</div>', "One.|Two."),
+    ('<div class="ad">Buy</div><div class="content sidebar"><h2 class="header">A title</h2><p>One.<p>Two.</div>', "A title|One.|Two."),
+    ('<main><p>One.</main><div id="comments"><h2>Comments</h2><p>No, no, no.<p>Yes, yes, yes.</div>', "One."),
+])
+def test_names_drop_only_what_they_describe(page, want):
+    assert html_extraction.main_text(page).split("\n\n") == want.split("|")
+
+
 def test_languages_held_out(spark):
     rng = random.Random(1)
     sounds = {"xx": ["ka", "ro", "mi", "tu"], "yy": ["sch", "ei", "lt", "un"], "zz": ["ou", "re", "qu", "ent"]}
