@@ -1,9 +1,10 @@
 """Main text of web pages by scoring the element tree.
 
 Every paragraph earns points for its length and commas and passes them to its ancestors, half
-as many to each further one.  An element's score is discounted by its link density.  The best
-container is kept with those siblings that score well beside it; menus, footers, adverts and
-the like are dropped by element and by name before scoring.
+as many to each further one.  An element's score is discounted by its link density.  Menus,
+footers, adverts and the like are dropped by element and by name before scoring.  The best
+container then gives the text: its article or main element if it has one, else the container
+and all beside it and its ancestors that is not mostly links.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Set
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -227,16 +229,45 @@ def main_text(html: str) -> str:
     best = max(scored.values(), key=lambda e: e.score)
     while best.parent and best.parent.parent and best.tag not in ("article", "main") and _inside_article(best):
         best = best.parent
-    if best.parent is None or best.tag in ("article", "main"):
+    if best.tag in ("article", "main"):
         return "\n\n".join(blocks_of(best))
-    out = []
-    for part in best.parent.parts:
-        if isinstance(part, str):
+    if best.parent is None:
+        return "\n\n".join(blocks_of(_without_link_lists(best, None, best)))
+    whole = best
+    while best.parent:  # an article may be dealt over containers at any height
+        whole, best = _without_link_lists(best.parent, best, whole), best.parent
+    return "\n\n".join(blocks_of(whole))
+
+
+def _without_link_lists(node: Element, inner: Element | None, instead: Element) -> Element:
+    """``node`` with ``instead`` in the place of its part ``inner``, and without parts that are mostly links.
+
+    Text and inline elements side by side count as one part, which stays if it has a word outside
+    links; paragraphs and headings always stay.
+    """
+    out = Element(node.tag, None)
+    for is_block, run in groupby(node.parts, lambda p: isinstance(p, Element) and (p is inner or p.tag in BLOCKS)):
+        if is_block:
+            for part in run:
+                if part is inner:
+                    out.parts.append(instead)
+                elif part.tag == "p" or part.tag in HEADINGS or part.linked <= 0.5 * part.total:
+                    out.parts.append(part)
             continue
-        worthy = part.score >= 0.2 * best.score or part.tag in ("p", "h1", "h2", "h3", "blockquote", "ul", "ol", "table", "pre")
-        if part is best or worthy and part.linked <= 0.3 * part.total:
-            out.extend(blocks_of(part))
-    return "\n\n".join(out)
+        parts = list(run)
+        if any(re.search(r"\w", text) for text in _unlinked(parts)):
+            out.parts.extend(parts)
+    return out
+
+
+def _unlinked(parts: list[Element | str]) -> Iterator[str]:
+    stack = list(parts)
+    while stack:
+        part = stack.pop()
+        if isinstance(part, str):
+            yield part
+        elif part.tag != "a":
+            stack.extend(part.parts)
 
 
 def _inline(node: Element) -> Iterator[str]:

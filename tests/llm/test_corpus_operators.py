@@ -185,6 +185,15 @@ def test_names_drop_only_what_they_describe(page, want):
     assert html_extraction.main_text(page).split("\n\n") == want.split("|")
 
 
+def test_everything_beside_the_best_container_stays_in_order():
+    long = "A long part, with commas, and more. " * 9
+    page = f"""<ul><li><a href=a>Home</a><li><a href=b>About</a></ul><div><a href=c>Older</a> | <a href=d>Newer</a></div>
+    <div><div><h4>First</h4>Bare <a href=e>text</a>.<div><p>{long}<p>{long}</div><figure><figcaption>A figure</figcaption></figure>
+    <div><p>Short end.</div></div><div><div><p>Next row.</div></div></div>"""
+    want = ["First", "Bare text.", long.strip(), long.strip(), "A figure", "Short end.", "Next row."]
+    assert html_extraction.main_text(page).split("\n\n") == want
+
+
 def test_languages_held_out(spark):
     rng = random.Random(1)
     sounds = {"xx": ["ka", "ro", "mi", "tu"], "yy": ["sch", "ei", "lt", "un"], "zz": ["ou", "re", "qu", "ent"]}
