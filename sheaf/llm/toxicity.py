@@ -1,7 +1,8 @@
 """Toxicity by a subsequence string kernel and a support vector machine.
 
-The kernel of two words sums, over four letters that stand in both in the same order, the
-decay of the gaps between them, so ``idiot`` stays close to ``idxiot`` and ``i.d.i.o.t``.  A
+The kernel of two words sums, over four letters that stand in both in the same order with at
+most three others between them, the decay of the gaps, so ``idiot`` stays close to ``idxiot``,
+``idxxiot`` and ``i.d.i.o.t``.  A
 Nyström map over landmark words turns the machine into a linear one; landmarks, map and machine
 multiply out to one weight per letter group, and a text is scored whole by array lookups.
 
@@ -17,6 +18,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
@@ -27,9 +29,11 @@ from pyspark.sql import functions as F
 
 from sheaf.llm.text_arrays import slices, utf8
 
-DECAY = 0.6
-#: Distances from the first letter of a group to the others.
-STEPS = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
+DECAY = 0.9
+#: At most so many other letters stand between the four of a group.
+BETWEEN = 3
+#: Distances from the first letter of a group to the others, nearest first.
+STEPS = sorted(combinations(range(1, 4 + BETWEEN), 3), key=lambda step: step[2])
 CODES = 64
 GROUPS = 1 << 20
 #: Lengths of the beginnings of words that training looks at.
@@ -87,9 +91,9 @@ def groups(x: Letters) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
 
 
 def _norms(x: Letters) -> np.ndarray:
-    """Root of each word's kernel with itself, taking its letters as all different."""
+    """Root of each word's number of groups without gaps, so that inserted letters weigh little."""
     length = np.diff(np.append(x.word, len(x.code)))
-    return np.sqrt(np.maximum(sum(DECAY ** (2 * c - 6) * np.maximum(length - c, 0) for *_, c in STEPS), 1))
+    return np.sqrt(np.maximum(length - 3, 1))
 
 
 @dataclass

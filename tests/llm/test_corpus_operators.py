@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,6 +224,19 @@ def test_toxicity_held_out_with_gaps_and_inserted_letters(spark):
         assert (r["score"] >= 0.3) == bool(r["toxic"]), r
 
 
+@pytest.mark.parametrize("disguised", ["blqorf", "blqxorf", "bloqxrf", "bqlxorf"])
+def test_short_insults_with_letters_inserted_are_toxic(disguised):
+    rng = random.Random(3)
+
+    def text(insult):
+        return " ".join([f"{a}{b}" for a, b in zip(rng.choices(["mel", "tor", "lin", "sap"], k=60), rng.choices(["an", "ow", "ery", "ish"], k=60))] + [insult])
+
+    labels = [i % 4 == 0 for i in range(200)]
+    model = toxicity.fit([text("blorf" * t) for t in labels], [int(t) for t in labels])
+    clean, toxic = model.scores(pa.array([text(""), text(disguised)]))
+    assert clean < 0.3 <= toxic
+
+
 def test_quality_held_out(spark):
     rng = random.Random(5)
 
