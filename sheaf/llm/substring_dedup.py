@@ -1,13 +1,12 @@
-"""Removal of long passages that an earlier document already has, by a compacted graph of word k-mers.
+"""Removal of long passages that an earlier document already has, by runs of windows with the same smallest k-mer.
 
 Each window of ``size`` words belongs to the smallest hashed k-mer in it.  Consecutive windows
 with the same k-mer form a path, and equal paths are the same stretch of words wherever they
-occur: a nonbranching piece of the graph whose edges are k-mers.  So one row per path, not one
-per window, tells which stretches repeat:
+occur.  So one row per path, not one per window, tells which stretches repeat:
 
 - a path that an earlier document has is removed whole;
 - a k-mer with a single path, or in a single document, needs nothing more;
-- where a k-mer branches into several paths, the first document of each path compares its
+- where a k-mer has several paths, the first document of each path compares its
   windows one by one, since the paths may still share some of them.
 
 The coordinates kept with each path (document, first word, number of windows) then mark the
