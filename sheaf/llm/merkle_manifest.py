@@ -1,14 +1,13 @@
-"""Merkle tree over a dataset, with a proof for every row and a version of the tree for every changed row.
+"""Merkle manifest of a dataset: a digest for every row, one root over all, and a proof for each row.
 
-Rows are the leaves, digests of their columns.  The leaves of a group stand in order, every two
-neighbours become the digest of both, and so on up to the group's root; the groups' roots become
-the dataset's root in the same way.
+Rows are leaves.  The leaves of a group stand in order; every two neighbours become the digest of
+both, and so on up to the group's root.  The groups' roots become the dataset's root in the same way.
 
-A tree is cut into aligned blocks of ``2**HEIGHT`` nodes, which tasks work on independently: the
+A tree is cut into aligned blocks of ``2**height`` nodes, which tasks work on independently.  The
 blocks' roots are the nodes of the next tree above, and the way from each block up to the root is
-handed down.  Within a block the tree is persistent: a changed leaf makes a new version that copies
-only the leaf's ancestors and shares all other nodes; the version's root then continues upwards
-along the block's way.
+handed down again.  Within a block the tree is persistent: a changed leaf makes a new version that
+copies only the leaf's ancestors and shares all other nodes.  The version's root then continues
+upwards along the way of its block.
 """
 
 from __future__ import annotations
@@ -17,20 +16,17 @@ from collections.abc import Callable
 from hashlib import sha256
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from sheaf.llm.shared_tables import stored
 from sheaf.operators.ordering import rank_in_group
 
-HEIGHT = 12
-#: A block's place in its tree, and its way up: each sibling's side and digest, "" where there is none.
-WAYS = "tree string, block long, whole boolean, subroot string, root string, way array<string>"
 
-
-def digest(*columns: Column | str) -> Column:
-    """Lowercase hex SHA-256 of the columns' texts, each with its byte count before it; ``-`` stands for null."""
+def row_digest(*columns: Column | str) -> Column:
+    """Lowercase hex SHA-256 of the columns' texts, each after its byte count and a colon; ``-`` stands for null."""
     texts = [(F.col(c) if isinstance(c, str) else c).cast("string") for c in columns]
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
@@ -48,18 +44,21 @@ class Node(NamedTuple):
     right: Node | None = None
 
 
-def tree(leaves: list[str], whole: bool) -> tuple[Node, int]:
-    """Root and height over the leaves; a block that isn't the ``whole`` tree goes up ``HEIGHT`` levels."""
+def parent(left: Node, right: Node | None) -> Node:
+    return Node(joined(left.digest, right.digest) if right else joined(left.digest), left, right)
+
+
+def tree(leaves: list[str], least: int = 0) -> tuple[Node, int]:
+    """Root and height over the leaves; a part of a larger tree reaches up ``least`` levels."""
     nodes, height = [Node(leaf) for leaf in leaves], 0
-    while len(nodes) > 1 or not whole and height < HEIGHT:
-        pairs = [(nodes[i], nodes[i + 1] if i + 1 < len(nodes) else None) for i in range(0, len(nodes), 2)]
-        nodes = [Node(joined(a.digest, b.digest) if b else joined(a.digest), a, b) for a, b in pairs]
+    while len(nodes) > 1 or height < least:
+        nodes = [parent(nodes[i], nodes[i + 1] if i + 1 < len(nodes) else None) for i in range(0, len(nodes), 2)]
         height += 1
     return nodes[0], height
 
 
 def way_up(node: Node, height: int, leaf: int) -> list[str]:
-    """Siblings from ``leaf`` up to ``node``: L or R for their side and the digest, or nothing."""
+    """Siblings from ``leaf`` up to ``node``: L or R for their side and the digest, or "" where there is none."""
     way = []
     for level in reversed(range(height)):
         if leaf >> level & 1:
@@ -71,16 +70,13 @@ def way_up(node: Node, height: int, leaf: int) -> list[str]:
     return way[::-1]
 
 
-def changed(node: Node, height: int, leaf: int, value: str) -> Node:
-    """A version of the tree whose ``leaf`` is ``value``; it copies the leaf's ancestors and shares the rest."""
+def version(node: Node, height: int, leaf: int, value: str) -> Node:
+    """The tree with ``value`` at ``leaf``: it copies the leaf's ancestors and shares all other nodes."""
     if not height:
         return Node(value)
-    left, right = node.left, node.right
     if leaf >> (height - 1) & 1:
-        right = changed(right, height - 1, leaf, value)
-    else:
-        left = changed(left, height - 1, leaf, value)
-    return Node(joined(left.digest, right.digest) if right else joined(left.digest), left, right)
+        return parent(node.left, version(node.right, height - 1, leaf, value))
+    return parent(version(node.left, height - 1, leaf, value), node.right)
 
 
 def climbed(value: str, way: list[str]) -> str:
@@ -90,71 +86,91 @@ def climbed(value: str, way: list[str]) -> str:
     return value
 
 
-def _block_root(rows: pd.DataFrame) -> pd.DataFrame:
-    """Both roots that a block can have: as a whole tree, and as a part of a larger one."""
-    leaves = rows.sort_values("place")["node"].tolist()
-    return pd.DataFrame(
-        {"tree": rows["tree"][:1], "place": rows["block"][:1], "alone": tree(leaves, True)[0].digest, "part": tree(leaves, False)[0].digest}
-    )
+def _with_ways(nodes: DataFrame, height: int, above_roots: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``nodes`` with the ``subroot`` of their tree, the ``root`` over all, their ``way`` there and their ``folded`` root.
 
+    ``nodes`` have a ``tree``, a ``place`` in it from 0, a ``node`` digest and its ``changed``
+    digest or null.  ``above_roots`` gives the ways of the trees' own roots.  Each call handles
+    one level of blocks and leaves the blocks' roots to the next.
+    """
+    block = F.shiftright("place", height)
+
+    def block_root(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        """The root of one block, both as a whole tree and as a part of a larger one."""
+        leaves = rows.sort_by("place")["node"].to_pylist()
+        return pa.table({"tree": [key[0]], "place": [key[1]], "alone": [tree(leaves)[0].digest], "part": [tree(leaves, height)[0].digest]})
 
-def _blocks(nodes: DataFrame) -> DataFrame:
-    """``tree``, ``place``, ``node`` and ``whole`` (is it the whole tree?) of each block of ``nodes``."""
     roots = stored(
-        nodes.select("tree", "block", "place", "node")
-        .groupBy("tree", "block")
-        .applyInPandas(_block_root, "tree string, place long, alone string, part string"),
+        nodes.select("tree", "place", "node").groupBy("tree", block.alias("block"))
+        .applyInArrow(block_root, "tree string, place long, alone string, part string"),
         "block-roots",
     )
-    sizes = roots.groupBy("tree").agg((F.count(F.lit(1)) == 1).alias("whole"))
-    node = F.when(F.col("whole"), F.col("alone")).otherwise(F.col("part"))
-    return roots.join(sizes, "tree").select("tree", "place", node.alias("node"), "whole")
-
-
-def _with_block(nodes: DataFrame) -> DataFrame:
-    return nodes.withColumn("block", F.shiftright("place", HEIGHT))
-
-
-def _handed_down(nodes: DataFrame, ways: DataFrame) -> DataFrame:
-    """Ways of the blocks that ``nodes`` stand for, from the ways of the blocks that hold ``nodes``."""
-
-    def extend(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
-        rows, above = rows.sort_values("place"), above.iloc[0]
-        root, height = tree(rows["node"].tolist(), above["whole"])
-        ways = [way_up(root, height, i) + list(above["way"]) for i in range(len(rows))]
-        return pd.DataFrame(
-            {"tree": rows["tree"], "block": rows["place"], "whole": rows["whole"], "subroot": above["subroot"], "root": above["root"], "way": ways}
-        )
-
-    return _with_block(nodes).groupBy("tree", "block").cogroup(ways.groupBy("tree", "block")).applyInPandas(extend, WAYS)
-
-
-def _ways(nodes: DataFrame, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The way from each block of ``nodes`` to the root; ``crown`` gives those of the trees' own roots."""
-    blocks = _blocks(nodes)
-    if blocks.where(~F.col("whole")).isEmpty():
-        return crown(blocks)
-    return stored(_handed_down(blocks, _ways(_with_block(blocks), crown)), "ways")
-
-
-def _top(blocks: DataFrame) -> DataFrame:
-    return blocks.select(
-        "tree", F.col("place").alias("block"), "whole", F.col("node").alias("subroot"), F.col("node").alias("root"),
-        F.array().cast("array<string>").alias("way"),
+    blocks = roots.join(roots.groupBy("tree").agg((F.count(F.lit(1)) == 1).alias("whole")), "tree").select(
+        "tree", "place", F.when(F.col("whole"), F.col("alone")).otherwise(F.col("part")).alias("node"),
+        F.lit(None).cast("string").alias("changed"), "whole",
     )
-
-
-def _over_groups(subroots: DataFrame) -> DataFrame:
-    """The ways of the groups' roots through the tree that joins them."""
-    ranked = rank_in_group(subroots.select(F.lit("").alias("all"), "tree", "node"), ["all"], ["tree"], "place")
-    nodes = stored(_with_block(ranked.select(F.lit("").alias("tree"), F.col("place") - 1, "node", F.col("tree").alias("group"))
-                               .toDF("tree", "place", "node", "group")), "subroots")
-
-    def extend(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
-        rows, above = rows.sort_values("place"), above.iloc[0]
-        root, height = tree(rows["node"].tolist(), above["whole"])
-        ways = [way_up(root, height, i) + list(above["way"]) for i in range(len(rows))]
-        return pd.DataFrame({"tree": rows["group"], "block": 0, "whole": True, "subroot": rows["node"], "root": above["root"], "way": ways})
-
-    above = _ways(nodes, _top)
-    return stored(nodes.groupBy("tree", "block").cogroup(above.groupBy("tree", "block")).applyInPandas(extend, WAYS), "group-ways")
+    above = above_roots(blocks) if blocks.where(~F.col("whole")).isEmpty() else _with_ways(blocks, height, above_roots)
+    above = stored(above.select("tree", "place", "whole", "subroot", "root", "way"), "block-ways")
+
+    def hand_down(rows: pa.Table, above: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        (block,) = above.to_pylist()
+        top, levels = tree(rows["node"].to_pylist(), 0 if block["whole"] else height)
+        ways = [way_up(top, levels, i) + block["way"] for i in range(len(rows))]
+        folded = [
+            climbed(node, way) if changed is None else climbed(version(top, levels, i, changed).digest, block["way"])
+            for i, (node, changed, way) in enumerate(zip(rows["node"].to_pylist(), rows["changed"].to_pylist(), ways))
+        ]
+        found = {"subroot": [block["subroot"]] * len(rows), "root": [block["root"]] * len(rows), "way": ways, "folded": folded}
+        for name, values in found.items():
+            rows = rows.append_column(name, pa.array(values, pa.list_(pa.string()) if name == "way" else pa.string()))
+        return rows
+
+    schema = StructType(list(nodes.schema.fields))
+    for name in ("subroot", "root"):
+        schema = schema.add(name, StringType())
+    schema = schema.add("way", ArrayType(StringType())).add("folded", StringType())
+    return nodes.groupBy("tree", block).cogroup(above.groupBy("tree", "place")).applyInArrow(hand_down, schema)
+
+
+def _over_groups(subroots: DataFrame, height: int) -> DataFrame:
+    """Ways of the groups' roots through the tree over them all."""
+
+    def top(root: DataFrame) -> DataFrame:
+        return root.withColumns({"subroot": F.col("node"), "root": F.col("node"), "way": F.array().cast("array<string>")})
+
+    ranked = rank_in_group(subroots.select(F.lit("").alias("all"), "tree", "node", "changed", "whole"), ["all"], ["tree"], "position")
+    nodes = ranked.select(
+        F.col("all").alias("tree"), (F.col("position") - 1).alias("place"), "node", "changed", F.col("tree").alias("group"), "whole"
+    )
+    found = _with_ways(stored(nodes, "group-roots"), height, top)
+    return found.select(F.col("group").alias("tree"), F.lit(0).cast("long").alias("place"), "whole", F.col("node").alias("subroot"), "root", "way")
+
+
+def manifest(
+    rows: DataFrame, group: str, order: str, leaf: Column, changed: Column | None = None, height: int = 12
+) -> DataFrame:
+    """One row per row of ``rows``, with its place in the Merkle tree of the whole dataset.
+
+    ``leaf`` is the digest of a row (see ``row_digest``).  Leaves stand by ``order`` within their
+    ``group``, and groups by their text, null first.  ``changed`` may give the digest that a row has
+    now, or null where it is as it was.  A task folds ``2**height`` nodes at a time.
+
+    Returns ``order``'s column; ``leaf``; ``subroot``, the group's root; ``root``; ``way``, the siblings
+    from the leaf up to the root, each as L or R for its side and its digest, or "" where a node has
+    none; and ``folded``, the root over the row as it is now, all others unchanged.  Rows of equal
+    order stand by their leaves, so repeated rows give equal trees in any order; null orders come
+    first.  An empty table gives no rows, and other columns of ``rows`` play no part.
+    """
+    # A letter before the group's text tells null from an empty one and sorts it first.
+    leaves = rows.select(
+        F.coalesce(F.concat(F.lit("g"), rows[group].cast("string")), F.lit("")).alias("tree"),
+        rows[order].alias("item"), leaf.alias("node"), (changed if changed is not None else F.lit(None)).cast("string").alias("changed"),
+    )
+    ranked = rank_in_group(stored(leaves, "leaves"), ["tree"], ["item", "node", "changed"], "position")
+    nodes = stored(ranked.select("tree", (F.col("position") - 1).alias("place"), "node", "changed", "item"), "ranked-leaves")
+    if nodes.isEmpty():
+        found = nodes.selectExpr("*", "node AS subroot", "node AS root", "array(node) AS way", "node AS folded")
+    else:
+        found = _with_ways(nodes, height, lambda subroots: _over_groups(subroots, height))
+    return found.select(F.col("item").alias(order), F.col("node").alias("leaf"), "subroot", "root", "way", "folded")

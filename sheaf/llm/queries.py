@@ -16,6 +16,7 @@ from sheaf.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    sentence_pieces,
     substring_dedup,
     topk_search,
     toxicity,
@@ -58,6 +59,17 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def sentence_pieces_of_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece counts of every document, with digests of its ids and of the text they decode to."""
+    rows = sentence_pieces.encode_and_decode(_table(spark, base_dir, "documents"), _vocabulary("piece_bpe_32k.model"))
+    return rows.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The article text of every page and its length."""
     return html_extraction.extracted(_table(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
