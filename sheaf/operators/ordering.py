@@ -82,13 +82,9 @@ def last_earlier(
     order_cols = list(order_cols)
     b = "_le_bucket"
     tmp = {name: f"_le_v_{i}" for i, name in enumerate(values)}
-    base = df.withColumn(b, _bucket(bucket_col, width))
-    for name, expr in values.items():
-        base = base.withColumn(tmp[name], expr)
+    base = df.withColumn(b, _bucket(bucket_col, width)).withColumns({tmp[name]: expr for name, expr in values.items()})
     inside = Window.partitionBy(*keys, b).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    within = base
-    for name in values:
-        within = within.withColumn(f"_le_in_{tmp[name]}", F.last(tmp[name], ignorenulls=True).over(inside))
+    within = base.withColumns({f"_le_in_{tmp[name]}": F.last(tmp[name], ignorenulls=True).over(inside) for name in values})
     order_struct = F.struct(*[F.col(c) for c in order_cols])
     summary = within.groupBy(*keys, b).agg(
         *[F.max_by(F.col(tmp[name]), F.when(F.col(tmp[name]).isNotNull(), order_struct)).alias(tmp[name])
@@ -99,49 +95,13 @@ def last_earlier(
         *keys, b, *[F.last(tmp[name], ignorenulls=True).over(across).alias(f"_le_c_{tmp[name]}") for name in values]
     )
     joined = within.join(carried, keys + [b], "left")
-    for name in values:
-        joined = joined.withColumn(name, F.coalesce(F.col(f"_le_in_{tmp[name]}"), F.col(f"_le_c_{tmp[name]}")))
+    joined = joined.withColumns(
+        {name: F.coalesce(F.col(f"_le_in_{tmp[name]}"), F.col(f"_le_c_{tmp[name]}")) for name in values}
+    )
     drop = [b] + [c for name in values for c in (tmp[name], f"_le_in_{tmp[name]}", f"_le_c_{tmp[name]}")]
     return joined.drop(*drop)
 
 
-def running_sum_before(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    value_col: str,
-    out: str,
-    width: int = DEFAULT_BUCKET_WIDTH,
-) -> DataFrame:
-    """Add ``out``: sum of ``value_col`` over strictly earlier rows of the group (0 for the first)."""
-    keys = list(keys)
-    b = "_rs_bucket"
-    base = df.withColumn(b, _bucket(order_col, width))
-    inner = base.withColumn(
-        "_rs_in",
-        F.coalesce(
-            F.sum(value_col).over(
-                Window.partitionBy(*keys, b).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    totals = inner.groupBy(*keys, b).agg(F.sum(value_col).alias("_rs_total"))
-    carried = totals.select(
-        *keys,
-        b,
-        F.coalesce(
-            F.sum("_rs_total").over(Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_rs_carry"),
-    )
-    return (
-        inner.join(carried, keys + [b], "left")
-        .withColumn(out, (F.col("_rs_in") + F.col("_rs_carry")).cast("long"))
-        .drop(b, "_rs_in", "_rs_carry")
-    )
-
-
 def rank_in_group(
     df: DataFrame,
     keys: Sequence[str],

@@ -8,8 +8,8 @@ name storage every executor can reach; a local session without it gets a fresh f
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: UTC times, adaptive execution with skew handling.
@@ -67,20 +67,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def cut_lineage_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and return it with its row count, computing ``df`` only once."""
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.count()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out, n
-
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, as Parquet in the checkpoint folder, and return a reader of it.
 
-def persist_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """Persist ``df`` (recomputable from its lineage if a block is lost) and count it."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return cached, cached.count()
+    The reader knows its size, so Spark can choose joins by it; rows survive the loss of executors.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 BROADCAST_ROW_LIMIT = 1_000_000
