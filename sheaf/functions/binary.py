@@ -55,7 +55,7 @@ def _be(h: Column, offset: int, n: int) -> Column:
 
 
 def _jpeg_size(head: Column) -> Column:
-    """struct(height, width) from the first SOF0-SOF3 segment; NULL when the head ends first."""
+    """struct(height, width, marker) from the first SOF0-SOF3 segment and its place; NULL when the head ends first."""
     h = F.hex(head)
     n = F.length(head)
 
@@ -88,7 +88,8 @@ def _jpeg_size(head: Column) -> Column:
         )
 
     walked = F.aggregate(F.sequence(F.lit(1), F.floor(F.coalesce(n, F.lit(0)) / 4).cast("int") + 1), init, step)
-    return F.when(walked["state"] == F.lit(1), F.struct(walked["hh"].alias("height"), walked["ww"].alias("width")))
+    found = F.struct(walked["hh"].alias("height"), walked["ww"].alias("width"), walked["pos"].alias("marker"))
+    return F.when(walked["state"] == F.lit(1), found)
 
 
 def header_size(head: Column, fmt: Column) -> Column:
@@ -121,6 +122,42 @@ def header_size(head: Column, fmt: Column) -> Column:
     return F.struct(size["w"].try_cast("int").alias("width"), size["h"].try_cast("int").alias("height"))
 
 
+# Samples per pixel for each PNG colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
+PNG_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+WEBP_ALPHA = 16  # the alpha bit of a WEBP file's flags
+
+
+def pixel_depth(head: Column, fmt: Column) -> Column:
+    """Bits per pixel from the header bytes of a file of type ``fmt``; NULL when a needed byte lies beyond ``head``."""
+    h = F.hex(head)
+    n = F.length(head)
+    samples = F.lit(None).cast("long")
+    for colour_type, count in PNG_SAMPLES.items():
+        samples = F.when(_byte(h, 25) == colour_type, F.lit(count)).otherwise(samples)
+    marker = _jpeg_size(head)["marker"]
+    webp = F.when(_byte(h, 20).bitwiseAND(F.lit(WEBP_ALPHA)) != 0, 32).otherwise(24)
+    return (
+        F.when(fmt == ".png", F.when(n >= 26, _byte(h, 24) * samples))
+        .when(fmt == ".gif", F.lit(8))
+        .when(fmt == ".bmp", F.when(n >= 30, _le(h, 28, 2)))
+        .when(fmt == ".jpg", F.when(marker + 9 < n, _byte(h, marker + 4) * _byte(h, marker + 9)))
+        .when(fmt == ".webp", F.when((n >= 21) & (F.substring(h, 25, 8) == VP8X), webp))
+        .cast("int")
+    )
+
+
+def pixel_flags(head: Column, fmt: Column, depth: Column) -> dict[str, Column]:
+    """Whether pixels point into a palette, have alpha, or have 16 bits a channel; NULL when ``depth`` is."""
+    h = F.hex(head)
+    png = fmt == ".png"
+    flags = {
+        "is_indexed": (fmt == ".gif") | (png & (_byte(h, 25) == 3)) | ((fmt == ".bmp") & depth.between(1, 8)),
+        "is_alpha": (png & _byte(h, 25).isin(4, 6)) | ((fmt == ".webp") & (depth == 32)),
+        "is_extended": png & (_byte(h, 24) == 16),
+    }
+    return {name: F.when(depth.isNotNull(), flag) for name, flag in flags.items()}
+
+
 def sha256_hex(content: Column) -> Column:
     """Upper-case hex SHA-256 of the bytes."""
     return F.upper(F.sha2(content, 256))

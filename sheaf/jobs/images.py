@@ -31,6 +31,11 @@ def image_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _dims(spark, base_dir)
 
 
+def image_properties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pixel depth, palette, alpha and 16-bit flags of each recognised image, with the catalogue's remarks."""
+    return I.image_properties(_files(spark, base_dir))
+
+
 def content_hashes(spark: SparkSession, base_dir: str) -> DataFrame:
     """SHA-256 of every file whose bytes are fully present."""
     return I.hash_contents(_files(spark, base_dir))

@@ -42,6 +42,27 @@ def image_dimensions(files: DataFrame) -> DataFrame:
     return typed.select("file_id", "path", "format", size["width"].alias("width"), size["height"].alias("height"))
 
 
+# What the catalogue says about each pixel flag, in the order of its remarks.
+PIXEL_REMARKS = {
+    "is_indexed": "Pixel data contains palette indexes",
+    "is_alpha": "Pixel data has alpha information",
+    "is_extended": "Pixel data has extended color information (16 bit/channel)",
+}
+
+
+def image_properties(files: DataFrame) -> DataFrame:
+    """``file_id, path, format, pixel_depth``, pixel flags and ``remarks`` for files with a recognised signature."""
+    fmt = F.col("format")
+    typed = files_only(files).withColumn("format", B.detect_format(F.col("head"))).filter(fmt.isNotNull())
+    measured = typed.withColumn("pixel_depth", B.pixel_depth(F.col("head"), fmt))
+    flagged = measured.withColumns(B.pixel_flags(F.col("head"), fmt, F.col("pixel_depth")))
+    remarks = F.concat_ws(", ", *[F.when(F.col(flag), F.lit(text)) for flag, text in PIXEL_REMARKS.items()])
+    return flagged.select(
+        "file_id", "path", "format", "pixel_depth", *PIXEL_REMARKS,
+        F.when(F.col("pixel_depth").isNotNull(), remarks).alias("remarks"),
+    )
+
+
 def aspect_ratio(width: Column, height: Column, places: int = 4) -> Column:
     """width / height rounded half-even, NULL for a zero height."""
     exact = F.try_divide(width.cast("decimal(20,0)"), height.cast("decimal(20,0)"))
