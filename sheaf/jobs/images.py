@@ -36,11 +36,6 @@ def image_properties(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.image_properties(_files(spark, base_dir))
 
 
-def content_hashes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SHA-256 of every file whose bytes are fully present."""
-    return I.hash_contents(_files(spark, base_dir))
-
-
 def duplicate_image_content(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalogue images that share size and content hash, one row per copy."""
     return I.duplicate_content(_files(spark, base_dir), CATALOGUE_TYPES)
