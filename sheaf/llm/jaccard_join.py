@@ -10,12 +10,16 @@ their band of sizes, and near its upper end for the next band too.
 Signatures of few elements, which many unrelated sets share, are left out as far as the number
 of groups without a difference allows, so no link is lost by it.
 
-Documents with equal sets form one class, and each class that shares a signature is compared
-with one center, the smallest class there.  Two other classes of that signature can only be
-similar if what sets each apart from the center overlaps: such differences are short lists, so
-a join on the first few of their elements finds the remaining pairs without forming all pairs
-of a group.  Differences that many members have, as where the center itself was edited, come
-last in those lists.  Every pair found is then checked on the whole sets.
+Documents with equal sets form one class.  Each class that shares a signature is compared with
+one center, the smallest class there.  Where some are not linked to it, all are compared with a
+second center as well, the class most similar to the first: in a group of edited copies that is
+the original or one close to it, which links most of the group.
+
+Classes that these links leave in different components can still be similar, but only if what
+sets each apart from the second center overlaps: such differences are short lists, so a join on
+the first few of their elements finds the remaining pairs without forming all pairs of a group.
+Differences that many members have, as where the center itself was edited, come last in those
+lists.  Every pair found is then checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -212,18 +216,43 @@ def _common_differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return members.join(centers, "a").select("a", "elements", "members").mapInArrow(count, "a long, common binary")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame | None = None) -> DataFrame:
-    """Pairs of classes ``a``, ``b`` compared on their whole sets.
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of classes ``a``, ``b`` with their elements ``x`` and ``y``."""
+    x = sets.select(F.col("key").alias("a"), F.col("elements").alias("x"))
+    y = sets.select(F.col("key").alias("b"), F.col("elements").alias("y"))
+    return pairs.join(x, "a").join(y, "b")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes ``a``, ``b`` with their Jaccard similarity ``alike`` and whether they are ``linked``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked, alike = [], []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = from_bytes(x.as_py()), from_bytes(y.as_py())
+                both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
+                either = len(x) + len(y) - both
+                linked.append(100 * both >= percent * either)
+                alike.append(both / either)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(alike, pa.float64())],
+                ["a", "b", "linked", "alike"],
+            )
+
+    return _with_sets(pairs, sets).select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, linked boolean, alike double")
 
-    A linked pair gives a row without ``at``.  With ``common``, each pair also gives the first
-    elements of what tells ``b`` from ``a``, the common ones last.  ``at`` is such an element
-    together with ``a``; ``near`` marks the earlier half, enough for meeting a longer difference.
-    ``size`` counts the whole difference, ``rest`` the part from this element on, and ``whole``
-    the set of ``b``.
+
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame) -> DataFrame:
+    """First elements of what tells class ``b`` from its center ``a``, the common ones last.
+
+    ``at`` is such an element together with ``a``; ``near`` marks the earlier half, enough for
+    meeting a longer difference.  ``size`` counts the whole difference, ``rest`` the part from this
+    element on, and ``whole`` the set of ``b``; ``component`` passes through.
     """
-    bound, listed = (100 - percent) / (100 + percent), common is not None
+    bound = (100 - percent) / (100 + percent)
 
-    def differences(a: int, x: np.ndarray, y: np.ndarray, usual: bytes | None) -> tuple[np.ndarray, int, int]:
+    def first_elements(a: int, x: np.ndarray, y: np.ndarray, usual: bytes | None) -> tuple[np.ndarray, int, int]:
         """First elements of the difference, the most that a set linked to ``y`` differs by, and the whole difference's size."""
         most = int(bound * len(y) * (1 + 100 / percent) + 1e-9)
         apart = np.setxor1d(x, y, assume_unique=True)
@@ -237,33 +266,61 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame
         apart = apart[np.argsort(rank, kind="stable")]
         return mixed(apart[: most + 1] ^ mixed(np.array([a]).view(np.uint64))), most, len(apart)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(8)]
-            for a, b, x, y, usual in zip(*(c.to_pylist() for c in batch.columns)):
+            columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(7)]
+            for a, b, component, x, y, usual in zip(*(c.to_pylist() for c in batch.columns)):
                 x, y = from_bytes(x), from_bytes(y)
-                place = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                both = int((x[place] == y).sum())
-                linked = 100 * both >= percent * (len(x) + len(y) - both)
-                at, most, size = differences(a, x, y, usual) if listed else (np.zeros(0, np.uint64), 0, 0)
-                n = len(at) + linked
-                place = np.arange(n) - linked
-                at = np.append(np.zeros(int(linked), np.uint64), at).view(np.int64)
-                row = np.full(n, a), np.full(n, b), np.full(n, linked), at, place, place <= most // 2, np.full(n, size), np.full(n, len(y))
-                for column, values in zip(columns, row):
+                at, most, size = first_elements(a, x, y, usual)
+                place = np.arange(len(at))
+                same = [np.full(len(at), v) for v in (b, component, size, len(y))]
+                for column, values in zip(columns, (at.view(np.int64), place <= most // 2, size - place, *same)):
                     column.append(values)
-            a, b, linked, at, place, near, size, whole = map(np.concatenate, columns)
+            at, near, rest, b, component, size, whole = map(np.concatenate, columns)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(a), pa.array(b), pa.array(linked.astype(bool)), pa.array(at, mask=place < 0),
-                 pa.array(near.astype(bool)), pa.array(size - place), pa.array(size), pa.array(whole)],
-                ["a", "b", "linked", "at", "near", "rest", "size", "whole"],
+                [pa.array(c) for c in (at, near.astype(bool), rest, b, component, size, whole)],
+                ["at", "near", "rest", "b", "component", "size", "whole"],
             )
 
-    x = sets.select(F.col("key").alias("a"), F.col("elements").alias("x"))
-    x = x.join(common, "a", "left") if listed else x.withColumn("common", F.lit(None).cast("binary"))
-    y = sets.select(F.col("key").alias("b"), F.col("elements").alias("y"))
-    both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y", "common")
-    return both.mapInArrow(compare, "a long, b long, linked boolean, at long, near boolean, rest long, size long, whole long")
+    rows = _with_sets(pairs, sets).join(common, "a", "left").select("a", "b", "component", "x", "y", "common")
+    return rows.mapInArrow(differ, "at long, near boolean, rest long, b long, component long, size long, whole long")
+
+
+def _missed(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes of one group (``a``: center, ``b``, ``component``) that may be similar though in different components."""
+    common = stored(_common_differences(groups, sets), "common")
+    lists = stored(_differences(groups, sets, percent, common), "differences")
+    near = lists.where("near").select("at", *[F.col(c).alias(f"other_{c}") for c in ("b", "component", "rest", "size", "whole")])
+    # Similar sets share at least half of what their differences have beyond the most they may
+    # differ by, and from their first shared element on both lists must still be that long.
+    apart = F.floor((F.col("whole") + F.col("other_whole")) * (100 - percent) / (100 + percent) + 1e-9)
+    needed = F.col("size") + F.col("other_size") - apart
+    return (
+        lists.join(near, "at")
+        .where("component != other_component and other_size <= size")
+        .where(2 * F.least("rest", "other_rest") >= needed)
+        .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
+        .distinct()
+    )
+
+
+def _linked_classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` and ``component`` of every class that links to another, given each group's ``pairs`` (``a``: center, ``b``)."""
+    first = stored(_compared(pairs, sets, percent), "compared")
+    open_groups = first.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("middle"), F.every("linked").alias("done"))
+    members = stored(
+        first.join(open_groups.where("not done"), "a").where("b != middle").select(F.col("middle").alias("a"), "b").distinct(), "members"
+    )
+    second = stored(_compared(members, sets, percent), "compared")
+    links = first.unionByName(second).where("linked").select("a", "b")
+    found = components(links)
+
+    labelled = members.join(found.select(F.col("node").alias("b"), "component"), "b", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "b"))
+    several = labelled.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
+    missed = stored(_missed(labelled.join(several.select("a"), "a"), sets, percent), "missed")
+    late = _compared(missed, sets, percent).where("linked").select("a", "b")
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -291,25 +348,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).select("key", "text")
     sets = stored(_elements(chosen, size).dropDuplicates(["key"]), "elements")
 
-    common = stored(_common_differences(pairs, sets), "common")
-    compared = stored(_compared(pairs, sets, percent, common), "differences")
-    lists = compared.where(F.col("at").isNotNull())
-    near = lists.where("near").select(
-        "at", *[F.col(c).alias(f"other_{c}") for c in ("b", "linked", "rest", "size", "whole")]
-    )
-    # Similar sets share at least half of what their differences have beyond the most they may
-    # differ by, and from their first shared element on both lists must still be that long.
-    apart = F.floor((F.col("whole") + F.col("other_whole")) * (100 - percent) / (100 + percent) + 1e-9)
-    needed = F.col("size") + F.col("other_size") - apart
-    further = (
-        lists.join(near, "at")
-        .where("b != other_b and other_size <= size and not (linked and other_linked)")
-        .where(2 * F.least("rest", "other_rest") >= needed)
-        .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
-        .distinct()
-    )
-    links = compared.where(F.col("at").isNull()).unionByName(_compared(further, sets, percent)).select("a", "b")
-    found = components(links).select(F.col("node").alias("key"), "component")
+    found = _linked_classes(pairs, sets, percent).select(F.col("node").alias("key"), "component")
 
     # Documents without words have no class; each is a group of its own.
     placed = profiles.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
