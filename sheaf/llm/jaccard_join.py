@@ -10,10 +10,11 @@ their band of sizes, and near its upper end for the next band too.
 Signatures of few elements, which many unrelated sets share, are left out as far as the number
 of groups without a difference allows, so no link is lost by it.
 
-Documents with equal sets form one class.  Each class that shares a signature is compared with
-one center, the smallest class there.  Where some are not linked to it, all are compared with a
-second center as well, the class most similar to the first: in a group of edited copies that is
-the original or one close to it, which links most of the group.
+Documents with equal sets form one class.  The classes that share a signature are a group, and
+groups with members in common take the same center where they can.  Each class is compared with
+its group's center.  Where some are not linked to it, all are compared with a second center as
+well, the class most similar to the first: among edited copies that is the original or one
+close to it, which links most of them.
 
 Classes that these links leave in different components can still be similar, but only if what
 sets each apart from the second center overlaps: such differences are short lists, so a join on
@@ -287,7 +288,10 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFr
 
 
 def _missed(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of classes of one group (``a``: center, ``b``, ``component``) that may be similar though in different components."""
+    """Pairs ``a``, ``b`` of classes of one group (``a``: center, ``b``, ``component``) that may be similar though in different components.
+
+    ``promise`` is higher the more of their differences from the center they share.
+    """
     common = stored(_common_differences(groups, sets), "common")
     lists = stored(_differences(groups, sets, percent, common), "differences")
     near = lists.where("near").select("at", *[F.col(c).alias(f"other_{c}") for c in ("b", "component", "rest", "size", "whole")])
@@ -299,17 +303,36 @@ def _missed(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         lists.join(near, "at")
         .where("component != other_component and other_size <= size")
         .where(2 * F.least("rest", "other_rest") >= needed)
-        .select(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
-        .distinct()
+        .groupBy(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
+        .agg((2 * F.count(F.lit(1)) - F.max(F.col("size") + F.col("other_size"))).alias("promise"))
     )
 
 
+def _centered(met: DataFrame) -> DataFrame:
+    """Groups of classes (``a``: center, ``b``: each other member) from those that share signatures with the class ``first``.
+
+    A group's center is the member that is in most groups, or a still more frequent center of
+    one of its members.  So the many groups that the signatures of edited copies make become few.
+    """
+    members = met.unionByName(met.select("first", F.col("first").alias("key")).distinct())
+    frequent = members.groupBy("key").agg(F.struct(F.count(F.lit(1)), "key").alias("best"))
+    for _ in range(2):
+        best = members.join(frequent, "key").groupBy("first").agg(F.max("best").alias("best"))
+        centered = members.join(best, "first")
+        frequent = centered.groupBy("key").agg(F.max("best").alias("best"))
+    return centered.select(F.col("best.key").alias("a"), F.col("key").alias("b")).where("a != b").distinct()
+
+
 def _linked_classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``key`` and ``component`` of every class that links to another, given each group's ``pairs`` (``a``: center, ``b``)."""
     first = stored(_compared(pairs, sets, percent), "compared")
-    open_groups = first.groupBy("a").agg(F.max_by("b", F.struct("alike", "b")).alias("middle"), F.every("linked").alias("done"))
+    open_groups = (
+        first.groupBy("a")
+        .agg(F.max_by("b", F.struct("alike", "b")).alias("middle"), F.every("linked").alias("done"))
+        .where("not done")
+    )
     members = stored(
-        first.join(open_groups.where("not done"), "a").where("b != middle").select(F.col("middle").alias("a"), "b").distinct(), "members"
+        first.join(open_groups, "a").where("b != middle").select(F.col("middle").alias("a"), "b").distinct(), "members"
     )
     second = stored(_compared(members, sets, percent), "compared")
     links = first.unionByName(second).where("linked").select("a", "b")
@@ -318,9 +341,25 @@ def _linked_classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
     labelled = members.join(found.select(F.col("node").alias("b"), "component"), "b", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "b"))
     several = labelled.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    missed = stored(_missed(labelled.join(several.select("a"), "a"), sets, percent), "missed")
-    late = _compared(missed, sets, percent).where("linked").select("a", "b")
-    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
+    missed = stored(_missed(labelled.join(several, "a", "left_semi"), sets, percent), "missed")
+
+    # One link joins a class to a component, so the likeliest partner of each comes first.
+    likeliest = [
+        missed.groupBy(one).agg(F.max_by(other, F.struct("promise", other)).alias(other)).select("a", "b")
+        for one, other in (("a", "b"), ("b", "a"))
+    ]
+    late = _compared(likeliest[0].union(likeliest[1]).distinct(), sets, percent).where("linked")
+    found = _joined(found, late)
+    for end in ("a", "b"):
+        own = found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+        missed = missed.join(own, end, "left")
+    apart = missed.where("not coalesce(a_component = b_component, false)").select("a", "b")
+    return _joined(found, _compared(apart, sets, percent).where("linked"))
+
+
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` components with further ``links``."""
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links.select("a", "b")))
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -338,9 +377,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     """
     own = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
     profiles = stored(_sets_of(own, size), "sets")
-    by_sign = Window.partitionBy("sign")
-    met = _signed_classes(own, size, percent / 100).withColumn("center", F.min("key").over(by_sign))
-    pairs = stored(met.where("key != center").select(F.col("center").alias("a"), F.col("key").alias("b")).distinct(), "pairs")
+    met = _signed_classes(own, size, percent / 100).withColumn("first", F.min("key").over(Window.partitionBy("sign")))
+    met = stored(met.where("key != first").select("first", "key").distinct(), "met")
+    pairs = stored(_centered(met), "pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     holders = profiles.where("key != 0").groupBy("key").agg(F.min(F.struct("text_key", "id")).alias("of")).join(involved, "key")
