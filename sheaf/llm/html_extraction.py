@@ -3,8 +3,8 @@
 Every paragraph earns points for its length and commas and passes them to its ancestors, half
 as many to each further one.  An element's score is discounted by its link density.  Menus,
 footers, adverts and the like are dropped by element and by name before scoring.  The best
-container then gives the text: its article or main element if it has one, else the container
-and all beside it and its ancestors that is not mostly links.
+container then gives the text: its article or main element if it has one, with other such elements
+that continue it, else the container and all beside it and its ancestors that is not mostly links.
 """
 
 from __future__ import annotations
@@ -38,11 +38,19 @@ ENDS = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "caption"}, "th": {"td", "th", "caption"},
     "tr": {"tr", "td", "th", "caption"}, **dict.fromkeys(("thead", "tbody", "tfoot"), TABLE_PARTS), **dict.fromkeys(HEADINGS, HEADINGS),
 }
-#: Whole classes, ids or roles that mark an element as not belonging to the article.
+SIDE_WORD = (
+    "ads?|advert[a-z0-9]*|banner|sponsor[a-z0-9]*|promo[a-z0-9]*|nav[a-z0-9]*|menu|breadcrumbs?|sidebar|side|aside|footer|masthead|header|"
+    "cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|recommend[a-z0-9]*|"
+    "toolbar|pagination|search|login|complementary|contentinfo"
+)
+TALK_WORD = "comments?|commentlist|disqus|replies|respond"
+#: Words that say where a named part lies or what shape it has, not what is in it.
+PLACE_WORD = "site|user|global|top|bottom|left|right"
+SHAPE_WORD = "bar|box|block|slot|area|unit|container|wrapper|widget|section|list|links|buttons|form|posts|articles|items"
+#: Classes, ids or roles, whole or joined by hyphens, that mark an element as not belonging to the article.
 SIDE_NAME = re.compile(
-    r"(?<!\S)(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu|breadcrumbs?|sidebar|side|aside|footer|masthead|header|"
-    r"cookies?|consent|notice|popup|modal|overlay|newsletter|subscribe|signup|share|sharing|social|related|recommend\w*|"
-    r"(?P<talk>comments?|commentlist|disqus|replies|respond)|toolbar|pagination|search|login|complementary|contentinfo)(?!\S)",
+    rf"(?<!\S)(?:(?:{PLACE_WORD}|{SIDE_WORD})[-_]+)*(?:{SIDE_WORD}|(?P<talk>{TALK_WORD}))"
+    rf"(?:[-_]+(?:{SHAPE_WORD}|{SIDE_WORD}|{TALK_WORD}))*(?!\S)",
     re.I,
 )
 #: Elements that such a name does not take out of an article.
@@ -68,7 +76,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
-        self.sides: list[tuple[Element, re.Match[str], str]] = []  # with the name found, and the id if only that has it
+        self.sides: list[tuple[Element, bool, str]] = []  # whether readers' comments, and the id if only that names it
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body"):
@@ -85,13 +93,14 @@ class TreeBuilder(HTMLParser):
             if tag == "br":
                 self.at.parts.append(" ")
             self.at.parts.append(element)
-            if tag not in NAMED_FREELY:
-                own_id = next((v for k, v in attrs if k == "id" and v), "")
-                name = SIDE_NAME.search(" ".join(v for k, v in attrs if k in ("class", "role") and v))
-                if name:
-                    self.sides.append((element, name, ""))
-                elif name := SIDE_NAME.fullmatch(own_id):
-                    self.sides.append((element, name, own_id))
+            own_id = next((v for k, v in attrs if k == "id" and v), "")
+            name = SIDE_NAME.search(" ".join(v for k, v in attrs if k in ("class", "role") and v))
+            by_id = None if name else SIDE_NAME.fullmatch(own_id)
+            talk = bool((name or by_id) and (name or by_id)["talk"])
+            if tag == "form" or tag == "header" and not _inside_article(element):
+                self.sides.append((element, talk, ""))
+            elif (name or by_id) and (tag not in NAMED_FREELY or tag == "article" and talk):
+                self.sides.append((element, talk, own_id if by_id else ""))
         if tag not in VOID:
             self.at = element
 
@@ -154,24 +163,26 @@ def _points(node: Element) -> float:
 
 
 def _drop_sides(builder: TreeBuilder) -> None:
-    """Take out elements named as menus, adverts and the like, but not what such a name does not describe.
+    """Take out forms, page headers and elements named as menus, adverts and the like, but not what such a name does not describe.
 
-    That is a section whose id is its heading, and an element with most of the page's points
-    unless an article stands elsewhere.  Comments may outweigh the article, so they stay only
+    That is a section whose id is its heading, a header that stands among the paragraphs of a
+    container, and an element with most of the page's points unless an article stands elsewhere.  Comments may outweigh the article, so they stay only
     if they hold the page's main heading.
     """
     found = _measure(builder.root)
     place = {id(node): i for i, node in enumerate(found)}
     articles = [i for i, node in enumerate(found) if node.tag in ("article", "main") and node.points]
-    for element, name, own_id in builder.sides:
+    for element, talk, own_id in builder.sides:
         first = place[id(element)]
         end = first + element.size
-        if own_id and not name["talk"] and element.linked <= 0.3 * element.total:
+        if element.tag == "header" and element.parent.parent and any(isinstance(p, Element) and p.tag == "p" for p in element.parent.parts):
+            continue
+        if own_id and not talk and element.linked <= 0.3 * element.total:
             heading = next((n for n in found[first:end] if n.tag in HEADINGS), None)
             if heading and re.sub(r"\W", "", "".join(_inline(heading))).lower() == own_id.lower():
                 continue
         if element.points > builder.root.points / 2:
-            if name["talk"]:
+            if talk:
                 kept = any(n.tag == "h1" for n in found[first:end])
             else:
                 kept = all(first < i < end or i < first < i + found[i].size for i in articles)
@@ -230,7 +241,8 @@ def main_text(html: str) -> str:
     while best.parent and best.parent.parent and best.tag not in ("article", "main") and _inside_article(best):
         best = best.parent
     if best.tag in ("article", "main"):
-        return "\n\n".join(blocks_of(best))
+        parts = [n for n in _measure(builder.root) if n is best or n.tag in ("article", "main") and _continues(n)]
+        return "\n\n".join(block for part in parts for block in blocks_of(part))
     if best.parent is None:
         return "\n\n".join(blocks_of(_without_link_lists(best, None, best)))
     whole = best
@@ -239,6 +251,19 @@ def main_text(html: str) -> str:
     return "\n\n".join(blocks_of(whole))
 
 
+def _continues(node: Element) -> bool:
+    """Whether an article element holds a further part of the page's article, not a teaser whose heading or text is a link."""
+    if _inside_article(node) or node.linked > 0.5 * node.total:
+        return False
+    stack = [node]
+    while stack:
+        part = stack.pop()
+        if part.tag in HEADINGS and part.linked > 0.5 * part.total:
+            return False
+        stack.extend(p for p in part.parts if isinstance(p, Element))
+    return True
+
+
 def _without_link_lists(node: Element, inner: Element | None, instead: Element) -> Element:
     """``node`` with ``instead`` in the place of its part ``inner``, and without parts that are mostly links.
 

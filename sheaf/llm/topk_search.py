@@ -90,8 +90,14 @@ def _scored(row_blocks: DataFrame, query_blocks: DataFrame, k: int, final: bool)
                 )
 
     q = query_blocks.select(F.col("dims").alias("q_dims"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.col("cutoffs").alias("q_cutoffs"))
-    met = row_blocks.drop("cutoffs").join(q, F.col("dims") == F.col("q_dims")).drop("q_dims")
-    return met.mapInArrow(score, "query_id long, vec_id long, score long")
+    # Vectors mostly have one length, so blocks are dealt over all tasks and meet a copy of the queries in each.
+    parts = int(row_blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = row_blocks.drop("cutoffs").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).repartition(parts, "part")
+    copies = q.withColumn("q_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    met = dealt.join(copies, (F.col("part") == F.col("q_part")) & (F.col("dims") == F.col("q_dims")))
+    met = met.drop("q_dims", "part", "q_part")
+    found = met.mapInArrow(score, "query_id long, vec_id long, score long")
+    return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
 
 
 def top_k(rows: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
@@ -100,7 +106,8 @@ def top_k(rows: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
     ``rows`` has ``vec_id`` (long) and ``vector`` (whole numbers as array<double>, products
     below 2**53); ``is_query`` picks the queries.  Ties go to the smaller ``vec_id``; a query with fewer
     than ``k`` partners returns them all.  Only vectors of the same length are compared, and
-    rows with the query's own id never are.  Rows with a null id take no part.
+    rows with the query's own id never are.  Rows with a null id take no part.  Rows that share an id
+    count as one partner or query, with the highest of their scores.
     """
     rows = rows.where(F.col("vec_id").isNotNull())
     queries = rows.where(is_query)

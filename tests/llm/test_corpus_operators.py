@@ -96,6 +96,27 @@ def test_similar_groups_match_all_pairs(docs, texts, size, percent):
     assert Counter(tuple(r) for r in groups.select("doc_id", "n_shingles", "component_id").collect()) == want
 
 
+def test_large_group_just_below_the_threshold(spark):
+    """Edited copies of a text that is not in the table itself: some pairs are linked, most barely not."""
+    rng = random.Random(8)
+    base, texts = sentence(rng, 120, 5000).split(), []
+    for i in range(220):
+        words = list(base)
+        for at in rng.sample(range(120), 2 + i % 3):
+            words[at] = f"edit{rng.randrange(10_000)}"
+        texts.append((i, " ".join(words)))
+    sets = [shingles(t, 4) for _, t in texts]
+    label = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85)
+    assert 1 < len(set(label)) < 200
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
+
+
 def test_repeated_passages_go_from_later_documents(docs, texts):
     first = {}
     for i, text in texts:
@@ -154,6 +175,33 @@ def test_top_k_equals_a_full_ranking(spark):
         assert [got[q, r + 1] for r in range(5)] == [(i, -s) for s, i in best]
 
 
+def test_top_k_with_a_repeated_query_row(spark):
+    rows = [(i, [float(i % 7), float(i)]) for i in range(30)]
+    found = spark.createDataFrame(rows + [rows[0], rows[5]], "vec_id long, vector array<double>")
+    got = topk_search.top_k(found, F.col("vec_id") == 5, 10).orderBy("rank").collect()
+    scores = sorted(((-int(5 * (i % 7) + 5 * i), i) for i in range(30) if i != 5))[:10]
+    assert [(r["vec_id"], r["score"]) for r in got] == [(i, -s) for s, i in scores]
+
+
+@pytest.mark.parametrize(
+    "page, want",
+    [
+        ("<article><p>Text, whole.</p><p>More text of it.</p><form><label>Your email</label></form></article>", "Text, whole.|More text of it."),
+        ("<div><p>Text, whole.</p><p>More text of it.</p></div><form>Your email <p>Join us</p></form>", "Text, whole.|More text of it."),
+        ("<form><div><p>Text, whole.</p><p>More text of it.</p></div></form>", "Text, whole.|More text of it."),
+        ("<header><p>Site of all news</p></header><div><p>Text, whole.</p><p>More text of it.</p></div>", "Text, whole.|More text of it."),
+        ("<div><p>Text, whole.</p><p>More text of it.</p></div><div class='cookie-banner'>We use them.</div>", "Text, whole.|More text of it."),
+        ("<div><p>Text, whole.</p><p>More text of it.</p></div><div class='site-footer'>Ours.</div><div id='ad-slot'>Buy.</div>", "Text, whole.|More text of it."),
+        ("<div><p>Text, whole.</p><p>More text of it.</p></div><div class='user-comments'><p>No.</p></div>", "Text, whole.|More text of it."),
+        ("<div class='has-sidebar'><p>Text, whole.</p><p>More text of it.</p></div>", "Text, whole.|More text of it."),
+        ("<article><p>First part, whole.</p></article><article><p>Second part.</p></article>", "First part, whole.|Second part."),
+        ("<article><p>First part, whole.</p></article><article><h3><a href=x>Other</a></h3><p>Its start</p></article>", "First part, whole."),
+    ],
+)
+def test_forms_headers_compound_names_and_split_articles(page, want):
+    assert html_extraction.main_text(f"<html><body>{page}</body></html>").split("\n\n") == want.split("|")
+
+
 def test_article_text_without_surroundings():
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=x>Home</a></ul></nav>
     <div class="sidebar">Related things, many of them, all here.</div>
