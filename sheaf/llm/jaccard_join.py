@@ -384,8 +384,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     holders = profiles.where("key != 0").groupBy("key").agg(F.min(F.struct("text_key", "id")).alias("of")).join(involved, "key")
     texts = own.join(holders.select("key", "of.text_key", F.col("of.id").alias("holder")), "text_key")
-    chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).select("key", "text")
-    sets = stored(_elements(chosen, size).dropDuplicates(["key"]), "elements")
+    # Texts already lie together by their key, so repeated rows go without another shuffle.
+    chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).dropDuplicates(["text_key"]).select("key", "text")
+    sets = stored(_elements(chosen, size), "elements")
 
     found = _linked_classes(pairs, sets, percent).select(F.col("node").alias("key"), "component")
 
