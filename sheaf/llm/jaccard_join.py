@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.llm.components import components
-from sheaf.llm.shared_tables import stored
+from sheaf.llm.shared_tables import scratch_folder, stored, unused
 from sheaf.llm.text_arrays import mixed, running, slices, stretch_hash, words
 
 #: Band limits grow by this factor.
@@ -287,13 +287,13 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFr
     return rows.mapInArrow(differ, "at long, near boolean, rest long, b long, component long, size long, whole long")
 
 
-def _missed(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _missed(groups: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """Pairs ``a``, ``b`` of classes of one group (``a``: center, ``b``, ``component``) that may be similar though in different components.
 
     ``promise`` is higher the more of their differences from the center they share.
     """
-    common = stored(_common_differences(groups, sets), "common")
-    lists = stored(_differences(groups, sets, percent, common), "differences")
+    common = stored(_common_differences(groups, sets), "common", folder)
+    lists = stored(_differences(groups, sets, percent, common), "differences", folder)
     near = lists.where("near").select("at", *[F.col(c).alias(f"other_{c}") for c in ("b", "component", "rest", "size", "whole")])
     # Similar sets share at least half of what their differences have beyond the most they may
     # differ by, and from their first shared element on both lists must still be that long.
@@ -323,25 +323,25 @@ def _centered(met: DataFrame) -> DataFrame:
     return centered.select(F.col("best.key").alias("a"), F.col("key").alias("b")).where("a != b").distinct()
 
 
-def _linked_classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked_classes(pairs: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
     """``key`` and ``component`` of every class that links to another, given each group's ``pairs`` (``a``: center, ``b``)."""
-    first = stored(_compared(pairs, sets, percent), "compared")
+    first = stored(_compared(pairs, sets, percent), "compared", folder)
     open_groups = (
         first.groupBy("a")
         .agg(F.max_by("b", F.struct("alike", "b")).alias("middle"), F.every("linked").alias("done"))
         .where("not done")
     )
     members = stored(
-        first.join(open_groups, "a").where("b != middle").select(F.col("middle").alias("a"), "b").distinct(), "members"
+        first.join(open_groups, "a").where("b != middle").select(F.col("middle").alias("a"), "b").distinct(), "members", folder
     )
-    second = stored(_compared(members, sets, percent), "compared")
+    second = stored(_compared(members, sets, percent), "compared", folder)
     links = first.unionByName(second).where("linked").select("a", "b")
-    found = components(links)
+    found = components(links, folder)
 
     labelled = members.join(found.select(F.col("node").alias("b"), "component"), "b", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "b"))
     several = labelled.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    missed = stored(_missed(labelled.join(several, "a", "left_semi"), sets, percent), "missed")
+    missed = stored(_missed(labelled.join(several, "a", "left_semi"), sets, percent, folder), "missed", folder)
 
     # One link joins a class to a component, so the likeliest partner of each comes first.
     likeliest = [
@@ -349,17 +349,17 @@ def _linked_classes(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFram
         for one, other in (("a", "b"), ("b", "a"))
     ]
     late = _compared(likeliest[0].union(likeliest[1]).distinct(), sets, percent).where("linked")
-    found = _joined(found, late)
+    found = _joined(found, late, folder)
     for end in ("a", "b"):
         own = found.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
         missed = missed.join(own, end, "left")
     apart = missed.where("not coalesce(a_component = b_component, false)").select("a", "b")
-    return _joined(found, _compared(apart, sets, percent).where("linked"))
+    return _joined(found, _compared(apart, sets, percent).where("linked"), folder)
 
 
-def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+def _joined(found: DataFrame, links: DataFrame, folder: str) -> DataFrame:
     """``found`` components with further ``links``."""
-    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links.select("a", "b")))
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links.select("a", "b")), folder)
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text") -> DataFrame:
@@ -375,31 +375,33 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     is null only if all its ids are.  ``percent`` is at least 72, so that sizes of linked sets
     lie in neighbouring bands.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
-    profiles = stored(_sets_of(own, size), "sets")
-    met = _signed_classes(own, size, percent / 100).withColumn("first", F.min("key").over(Window.partitionBy("sign")))
-    met = stored(met.where("key != first").select("first", "key").distinct(), "met")
-    pairs = stored(_centered(met), "pairs")
-
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    holders = profiles.where("key != 0").groupBy("key").agg(F.min(F.struct("text_key", "id")).alias("of")).join(involved, "key")
-    texts = own.join(holders.select("key", "of.text_key", F.col("of.id").alias("holder")), "text_key")
-    # Texts already lie together by their key, so repeated rows go without another shuffle.
-    chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).dropDuplicates(["text_key"]).select("key", "text")
-    sets = stored(_elements(chosen, size), "elements")
-
-    found = _linked_classes(pairs, sets, percent).select(F.col("node").alias("key"), "component")
-
-    # Documents without words have no class; each is a group of its own.
-    placed = profiles.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
-    smallest = placed.where("key != 0").groupBy("component").agg(F.min("id").alias("smallest"))
-    return placed.join(smallest, "component", "left").select(
-        F.col("id").alias("doc_id"),
-        "n_shingles",
-        F.coalesce("smallest", "id").alias("component_id"),
-        "text_key",
-        F.when(F.col("key") != 0, F.col("component")).alias("group_key"),
-    )
+    with scratch_folder(docs.sparkSession) as folder:
+        own = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+        profiles = stored(_sets_of(own, size), "sets", folder)
+        met = _signed_classes(own, size, percent / 100).withColumn("first", F.min("key").over(Window.partitionBy("sign")))
+        met = stored(met.where("key != first").select("first", "key").distinct(), "met", folder)
+        pairs = stored(_centered(met), "pairs", folder)
+
+        involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        holders = profiles.where("key != 0").groupBy("key").agg(F.min(F.struct("text_key", "id")).alias("of")).join(involved, "key")
+        texts = own.join(holders.select("key", "of.text_key", F.col("of.id").alias("holder")), "text_key")
+        # Texts already lie together by their key, so repeated rows go without another shuffle.
+        chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).dropDuplicates(["text_key"]).select("key", "text")
+        sets = stored(_elements(chosen, size), "elements", folder)
+
+        found = _linked_classes(pairs, sets, percent, folder).select(F.col("node").alias("key"), "component")
+
+        # Documents without words have no class; each is a group of its own.
+        placed = profiles.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))
+        smallest = placed.where("key != 0").groupBy("component").agg(F.min("id").alias("smallest"))
+        groups = placed.join(smallest, "component", "left").select(
+            F.col("id").alias("doc_id"),
+            "n_shingles",
+            F.coalesce("smallest", "id").alias("component_id"),
+            "text_key",
+            F.when(F.col("key") != 0, F.col("component")).alias("group_key"),
+        )
+        return stored(groups, "groups")
 
 
 def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -409,7 +411,9 @@ def one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     first = groups.where("group_key is not null").groupBy("group_key").agg(F.min(F.struct("doc_id", "text_key")).alias("of"))
     chosen = first.select("of.*").unionByName(groups.where("group_key is null").select("doc_id", "text_key").distinct())
-    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    kept = keyed.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left_semi")
-    return kept.dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    key = unused(docs, "_text_key")
+    first_id, kept_key = unused(docs, "_first_id"), unused(docs, "_kept_key")
+    chosen = chosen.select(F.col("doc_id").alias(first_id), F.col("text_key").alias(kept_key))
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(first_id)) & (F.col(key) == F.col(kept_key))
+    return keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", key]).drop(key)

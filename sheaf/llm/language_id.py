@@ -25,6 +25,8 @@ BUCKETS = 1 << 15
 LANDMARKS = 160
 RIDGE = 1e-3
 BATCH_BYTES = 256 << 10
+#: Rows scored at once; each takes 128 KB in the matrix of n-grams.
+BATCH_ROWS = 512
 
 
 def presence(column: pa.Array) -> np.ndarray:
@@ -117,7 +119,7 @@ def identified(docs: DataFrame, model: LanguageModel | None, text: str = "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", BATCH_BYTES):
+        for batch in slices(batches, "text", BATCH_BYTES, BATCH_ROWS):
             score = model.scores(batch.column(1))
             best = score.argmax(axis=1)
             yield pa.RecordBatch.from_arrays(

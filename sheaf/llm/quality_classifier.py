@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheaf.llm.shared_tables import one_text_each
 from sheaf.llm.text_arrays import running, slices, stretch_hash, utf8
 
 BUCKETS = 1 << 14
@@ -167,7 +168,7 @@ def labelled_features(docs: DataFrame, ids: DataFrame, vectors: np.ndarray, labe
             x = pooled(batch.column(0), vectors)
             yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), batch.column(1)], ["x", "y"])
 
-    drawn = docs.join(F.broadcast(ids), "doc_id").select("text", F.col(label).cast("int").alias("y"))
+    drawn = one_text_each(docs, ids, label).select("text", F.col(label).cast("int").alias("y"))
     rows = drawn.mapInArrow(features, "x binary, y int").toPandas()
     return np.array([np.frombuffer(b, np.float32) for b in rows["x"]]).reshape(-1, FEATURES), rows["y"].to_numpy()
 

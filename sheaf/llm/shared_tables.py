@@ -3,21 +3,45 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.session import ensure_checkpoint_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the folder of ``spark.checkpoint.dir`` and return a reader of it.
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the cluster's shared folder, deleted with its tables when the block ends.
+
+    A table that is read later must be stored elsewhere before that.
+    """
+    folder = f"{ensure_checkpoint_dir(spark)}/scratch-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` once to ``folder``, by default that of ``spark.checkpoint.dir``, and return a reader of it.
 
     The rows are computed a single time and survive the loss of any executor.  Spark deletes the
     shuffle files behind them when the driver collects garbage, which is asked for here because
     a driver with little work of its own may not do so for half an hour.
     """
-    path = f"{ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    path = f"{folder or ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -37,11 +61,18 @@ def sampled_ids(labels: DataFrame, label: str, per_value: int) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def one_text_each(docs: DataFrame, ids: DataFrame, label: str) -> DataFrame:
+    """``text`` and ``label`` for each row of ``ids`` that ``docs`` has; of a repeated id's texts, the first in order."""
+    found = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+    return found.groupBy("doc_id", label).agg(F.min("text").alias("text")).select("text", label)
+
+
 def labelled_texts(docs: DataFrame, ids: DataFrame, label: str, longest: int = 20_000) -> tuple[list[str], list[int]]:
     """Texts and labels of the documents in ``ids``, a bounded sample.
 
-    Texts over ``longest`` characters are left out, so the driver holds a bounded number of bytes.
+    Texts over ``longest`` characters are left out and a repeated id gives one text, so the
+    driver holds a bounded number of bytes.
     """
-    drawn = docs.where(F.length("text") <= longest).join(F.broadcast(ids), "doc_id").select("text", label)
+    drawn = one_text_each(docs.where(F.length("text") <= longest), ids, label)
     rows = drawn.orderBy(F.xxhash64("text"), "text").collect()
     return [r[0] for r in rows], [int(r[1]) for r in rows]

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheaf.llm.shared_tables import stored
+from sheaf.llm.shared_tables import stored, unused
 from sheaf.llm.text_arrays import running, slices, stretch_hash, windows, words
 
 KMER = 12
@@ -89,11 +89,11 @@ def _windows_of(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(read, "id long, text_key long, window long, start int")
 
 
-def _without(docs: DataFrame, size: int) -> DataFrame:
-    """Each row of ``docs`` with ``n_words``, ``n_removed`` and the ``kept`` words, given the ``spans`` to remove."""
+def _without(docs: DataFrame, spans_name: str, size: int) -> DataFrame:
+    """Each row of ``docs`` with ``n_words``, ``n_removed`` and the ``kept`` words, given the column of spans to remove."""
     names = docs.columns
-    text_at, spans_at = names.index("text"), names.index("spans")
-    out = [n for n in names if n != "spans"]
+    text_at, spans_at = names.index("text"), names.index(spans_name)
+    out = [n for n in names if n != spans_name]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -115,7 +115,7 @@ def _without(docs: DataFrame, size: int) -> DataFrame:
                 [*out, "n_words", "n_removed", "kept"],
             )
 
-    schema = docs.drop("spans").withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept": F.lit("")}).schema
+    schema = docs.drop(spans_name).withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "kept": F.lit("")}).schema
     return docs.mapInArrow(remove, schema)
 
 
@@ -129,8 +129,9 @@ def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     counts as later than all others.  Rows with the same id never remove each other's words.
     """
     docs = docs.drop("n_words", "n_removed", "kept")
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), "_key": F.xxhash64("text")})
-    rows = stored(_paths(keyed.select(F.col("_id").alias("id"), F.col("_key").alias("text_key"), "text"), size), "paths")
+    id_name, key_name, spans_name = (unused(docs, name) for name in ("_id", "_key", "_spans"))
+    keyed = docs.withColumns({id_name: F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), key_name: F.xxhash64("text")})
+    rows = stored(_paths(keyed.select(F.col(id_name).alias("id"), F.col(key_name).alias("text_key"), "text"), size), "paths")
 
     paths = rows.groupBy("kmer", "path").agg(F.min("id").alias("source"), F.max("id").alias("last"))
     branches = paths.groupBy("kmer").agg(
@@ -144,15 +145,15 @@ def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
         "repeated",
     )
 
-    span = F.collect_list(F.struct("start", "n")).alias("spans")  # at most one per path of one document
-    undecided = repeated.where("not whole").groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key")).agg(span)
-    open_texts = keyed.select("_id", "_key", "text").join(undecided, ["_id", "_key"])
+    span = F.collect_set(F.struct("start", "n")).alias(spans_name)  # repeated rows have the same spans
+    undecided = repeated.where("not whole").groupBy(F.col("id").alias(id_name), F.col("text_key").alias(key_name)).agg(span)
+    open_texts = keyed.select(id_name, key_name, "text").join(undecided, [id_name, key_name])
     first_in = F.min("id").over(Window.partitionBy("window"))
     later = _windows_of(open_texts, size).withColumn("source", first_in).where("source < id")
     removed = (
         repeated.where("whole").select("id", "text_key", "start", "n")
         .unionByName(later.select("id", "text_key", "start", F.lit(1).alias("n")))
-        .groupBy(F.col("id").alias("_id"), F.col("text_key").alias("_key"))
+        .groupBy(F.col("id").alias(id_name), F.col("text_key").alias(key_name))
         .agg(span)
     )
-    return _without(keyed.join(removed, ["_id", "_key"], "left").drop("_id", "_key"), size)
+    return _without(keyed.join(removed, [id_name, key_name], "left").drop(id_name, key_name), spans_name, size)

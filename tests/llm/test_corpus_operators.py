@@ -18,6 +18,9 @@ from sheaf.llm import (
     byte_bpe, html_extraction, jaccard_join, language_id, packing, quality_classifier, quality_rules, substring_dedup,
     topk_search, toxicity,
 )
+from sheaf.llm.shared_tables import labelled_texts
+from sheaf.llm.text_arrays import slices
+from sheaf.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -318,3 +321,36 @@ def test_pipeline_keeps_clean_documents(spark, data_root):
         assert 0.5 * docs.count() < kept.count() <= docs.count(), name
         docs = kept
     assert not corpus_pipeline.STAGES[-1][1](spark, docs, base).isEmpty()
+
+
+def test_extra_columns_with_clashing_names_pass_through(spark, docs, tmp_path):
+    names = ["quality", "toxic", "spans", "_spans", "_id", "_key", "_text_key", "key", "label"]
+    wide = docs.withColumns({name: F.lit(name) for name in names})
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"), (F.col("doc_id") % 3 == 0).cast("int").alias("toxic"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        got = stage(spark, wide, str(tmp_path))
+        assert got.columns == wide.columns, name
+        for row in got.select(*names).distinct().collect():
+            assert list(row) == names, name
+
+
+def test_many_short_texts_are_scored_in_small_batches():
+    batch = pa.RecordBatch.from_pydict({"text": ["ab"] * 5000})
+    pieces = list(slices([batch], "text", language_id.BATCH_BYTES, language_id.BATCH_ROWS))
+    assert max(p.num_rows for p in pieces) <= language_id.BATCH_ROWS
+    assert sum(p.num_rows for p in pieces) == 5000
+
+
+def test_a_repeated_id_gives_one_text_to_learn_from(spark):
+    rows = spark.createDataFrame([(1, f"text {i}") for i in range(200)] + [(2, "other")], "doc_id long, text string")
+    ids = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    texts, labels = labelled_texts(rows, ids, "toxic")
+    assert sorted(zip(texts, labels)) == [("other", 1), ("text 0", 0)]
+
+
+def test_similar_groups_leave_only_their_result_behind(spark, docs):
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    jaccard_join.similar_groups(docs)
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["groups"]
