@@ -77,7 +77,7 @@ def parse_run_errors(runs: DataFrame, payload: str = "service_exception_json") -
     Valid JSON: its top-level errorCode and errorDescription, NULL when absent.
     """
     text = F.col(payload)
-    v = J.parse(text)
+    v = J.parse(text, "errorCode", "errorDescription")
     missing = text.isNull() | (text == F.lit(""))
     bad = v.isNull()
     code = F.when(missing | bad, F.lit("Unknown")).otherwise(J.field(v, "errorCode"))
@@ -206,10 +206,11 @@ def connection_parts(details: Column, blank: str | None = "") -> dict[str, Colum
 
     Absent or null values become ``blank`` ('' for matching, NULL for reporting).
     """
-    v = J.parse(details)
+    keys = ("server", "database", "path")
+    v = J.parse(details, *keys)
     ok = J.is_object(v)
     parts = {}
-    for key in ("server", "database", "path"):
+    for key in keys:
         value = J.field(v, key)
         parts[key] = F.when(ok, F.coalesce(value, F.lit(blank)) if blank is not None else value)
     parts["parsable"] = ok

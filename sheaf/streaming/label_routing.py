@@ -6,14 +6,16 @@ ending to rendering, an exact 'zpl' ending to raw printing and other case forms
 'unprinted'; plain mode sends everything to the default printer.
 
 Each micro-batch keeps the earliest listing of every path, drops paths routed by earlier
-batches, and writes its rows to ``<sink>/batch_id=<n>/route=<route>``.  A replayed batch
-overwrites its own folder, so restarts neither lose nor repeat a routing.
+batches, and writes its rows to ``<sink>/batch_id=<n>/route=<route>``.  An earlier time that a
+later batch lists for a routed path does not route it again: it goes to
+``<sink>-earlier-times/batch_id=<n>``, and ``read_routed`` reports it.  A replayed batch overwrites
+its own folders, so restarts neither lose nor repeat a routing.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,16 +46,28 @@ def routed_rows(candidates: DataFrame, mode: str) -> DataFrame:
     return earliest.select("path", "name", route_of(F.col("name"), mode).alias("route"), "modified")
 
 
+def _read_if_written(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(folder)
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def _times_folder(sink: str) -> str:
+    return f"{sink.rstrip('/')}-earlier-times"
+
+
 def _router(sink: str, mode: str):
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         rows = routed_rows(batch, mode)
-        try:
-            done = spark.read.parquet(sink).filter(F.col("batch_id") < batch_id).select("path")
+        written = _read_if_written(batch.sparkSession, sink)
+        if written is not None:
+            done = written.filter(F.col("batch_id") < batch_id).select("path", F.col("modified").alias("known"))
+            earlier = rows.join(done, "path").filter("modified < known or known is null and modified is not null")
+            earlier.select("path", "modified").write.mode("overwrite").parquet(f"{_times_folder(sink)}/batch_id={batch_id}")
             rows = rows.join(done, "path", "left_anti")
-        except AnalysisException as exc:
-            if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
         rows.write.mode("overwrite").partitionBy("route").parquet(f"{sink}/batch_id={batch_id}")
 
     return route_batch
@@ -74,14 +88,16 @@ def start_label_routing(
     )
 
 
-def read_routed(spark, sink: str) -> DataFrame:
-    """The routed rows written so far: ``path, name, route, modified``."""
-    try:
-        return spark.read.parquet(sink).select("path", "name", "route", "modified")
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
+def read_routed(spark: SparkSession, sink: str) -> DataFrame:
+    """The routed rows written so far, each with its earliest listed time: ``path, name, route, modified``."""
+    written = _read_if_written(spark, sink)
+    if written is None:
         return spark.createDataFrame([], "path string, name string, route string, modified timestamp")
+    times = _read_if_written(spark, _times_folder(sink))
+    if times is None:
+        return written.select("path", "name", "route", "modified")
+    earliest = times.groupBy("path").agg(F.min("modified").alias("earlier"))
+    return written.join(earliest, "path", "left").select("path", "name", "route", F.least("modified", "earlier").alias("modified"))
 
 
 # the default thermal routing of the 'F:/spool/labels' hot folder, stated over the whole inventory
