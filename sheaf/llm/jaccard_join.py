@@ -20,7 +20,8 @@ Classes that these links leave in different components can still be similar, but
 sets each apart from the second center overlaps: such differences are short lists, so a join on
 the first few of their elements finds the remaining pairs without forming all pairs of a group.
 Differences that many members have, as where the center itself was edited, come last in those
-lists.  Every pair found is then checked on the whole sets.
+lists, and members that meet there must also have sketches of their differences close enough for
+a link.  Every pair found is then checked on the whole sets.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ SMALL = 100
 HIGH_BITS = np.uint64(48)
 #: Members of a group that show which differences from its center are common.
 SHOWN = 32
+#: Columns of 64 bits that sketch a whole difference.
+SKETCH = [f"sketch_{i}" for i in range(8)]
 
 
 def gram_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -244,17 +247,27 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _with_sets(pairs, sets).select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, linked boolean, alike double")
 
 
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
+    """One bit for each of 512 bins of elements: whether the bin holds an odd number.
+
+    The sketches of two sets differ in at most as many bits as the sets differ in elements.
+    """
+    odd = np.bincount((elements % np.uint64(64 * len(SKETCH))).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _differences(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFrame) -> DataFrame:
     """First elements of what tells class ``b`` from its center ``a``, the common ones last.
 
     ``at`` is such an element together with ``a``; ``near`` marks the earlier half, enough for
     meeting a longer difference.  ``size`` counts the whole difference, ``rest`` the part from this
-    element on, and ``whole`` the set of ``b``; ``component`` passes through.
+    element on, and ``whole`` the set of ``b``; ``component`` passes through.  Elements that many
+    members may have come with the ``parity_sketch`` of the whole difference, others with zeros.
     """
     bound = (100 - percent) / (100 + percent)
 
-    def first_elements(a: int, x: np.ndarray, y: np.ndarray, usual: bytes | None) -> tuple[np.ndarray, int, int]:
-        """First elements of the difference, the most that a set linked to ``y`` differs by, and the whole difference's size."""
+    def first_elements(a: int, x: np.ndarray, y: np.ndarray, usual: bytes | None) -> tuple[np.ndarray, int, int, np.ndarray]:
+        """First elements of the difference, the most that a set linked to ``y`` differs by, the whole difference's size, and sketches."""
         most = int(bound * len(y) * (1 + 100 / percent) + 1e-9)
         apart = np.setxor1d(x, y, assume_unique=True)
         # What the center lacks is mostly an edit of this member alone, what it has can be missing elsewhere too.
@@ -264,27 +277,31 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFr
             by_value = np.argsort(common)
             place = np.minimum(np.searchsorted(common[by_value], apart), len(common) - 1)
             rank = np.where(common[by_value][place] == apart, by_value[place], rank)
-        apart = apart[np.argsort(rank, kind="stable")]
-        return mixed(apart[: most + 1] ^ mixed(np.array([a]).view(np.uint64))), most, len(apart)
+        order = np.argsort(rank, kind="stable")[: most + 1]
+        sketches = (rank[order] >= 0)[:, None] * parity_sketch(apart)
+        return mixed(apart[order] ^ mixed(np.array([a]).view(np.uint64))), most, len(apart), sketches
 
     def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(7)]
+            sketches = [np.zeros((0, len(SKETCH)), np.int64)]
             for a, b, component, x, y, usual in zip(*(c.to_pylist() for c in batch.columns)):
                 x, y = from_bytes(x), from_bytes(y)
-                at, most, size = first_elements(a, x, y, usual)
+                at, most, size, sketch = first_elements(a, x, y, usual)
+                sketches.append(sketch)
                 place = np.arange(len(at))
                 same = [np.full(len(at), v) for v in (b, component, size, len(y))]
                 for column, values in zip(columns, (at.view(np.int64), place <= most // 2, size - place, *same)):
                     column.append(values)
             at, near, rest, b, component, size, whole = map(np.concatenate, columns)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c) for c in (at, near.astype(bool), rest, b, component, size, whole)],
-                ["at", "near", "rest", "b", "component", "size", "whole"],
+                [pa.array(c) for c in (at, near.astype(bool), rest, b, component, size, whole, *np.concatenate(sketches).T.copy())],
+                ["at", "near", "rest", "b", "component", "size", "whole", *SKETCH],
             )
 
     rows = _with_sets(pairs, sets).join(common, "a", "left").select("a", "b", "component", "x", "y", "common")
-    return rows.mapInArrow(differ, "at long, near boolean, rest long, b long, component long, size long, whole long")
+    sketch = ", ".join(f"{name} long" for name in SKETCH)
+    return rows.mapInArrow(differ, f"at long, near boolean, rest long, b long, component long, size long, whole long, {sketch}")
 
 
 def _missed(groups: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
@@ -294,15 +311,16 @@ def _missed(groups: DataFrame, sets: DataFrame, percent: int, folder: str) -> Da
     """
     common = stored(_common_differences(groups, sets), "common", folder)
     lists = stored(_differences(groups, sets, percent, common), "differences", folder)
-    near = lists.where("near").select("at", *[F.col(c).alias(f"other_{c}") for c in ("b", "component", "rest", "size", "whole")])
+    near = lists.where("near").select("at", *[F.col(c).alias(f"other_{c}") for c in ("b", "component", "rest", "size", "whole", *SKETCH)])
     # Similar sets share at least half of what their differences have beyond the most they may
     # differ by, and from their first shared element on both lists must still be that long.
     apart = F.floor((F.col("whole") + F.col("other_whole")) * (100 - percent) / (100 + percent) + 1e-9)
     needed = F.col("size") + F.col("other_size") - apart
+    unlike = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"other_{s}"))) for s in SKETCH), F.lit(0))
     return (
         lists.join(near, "at")
         .where("component != other_component and other_size <= size")
-        .where(2 * F.least("rest", "other_rest") >= needed)
+        .where((2 * F.least("rest", "other_rest") >= needed) & (unlike <= apart))
         .groupBy(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
         .agg((2 * F.count(F.lit(1)) - F.max(F.col("size") + F.col("other_size"))).alias("promise"))
     )

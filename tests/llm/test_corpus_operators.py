@@ -354,3 +354,11 @@ def test_similar_groups_leave_only_their_result_behind(spark, docs):
     before = set(os.listdir(folder))
     jaccard_join.similar_groups(docs)
     assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["groups"]
+
+
+def test_sketches_differ_in_no_more_bits_than_sets_in_elements():
+    rng = np.random.default_rng(3)
+    for n in (0, 1, 40, 300, 5000):
+        a, b = (np.unique(rng.integers(0, 2 * n + 1, n, dtype=np.uint64)) for _ in range(2))
+        bits = sum(int(x).bit_count() for x in (jaccard_join.parity_sketch(a) ^ jaccard_join.parity_sketch(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
