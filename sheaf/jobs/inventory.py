@@ -174,10 +174,16 @@ def photo_library_run_summary(spark: SparkSession, base_dir: str, root: str = PH
 
 
 def photo_library_cleanup(
-    spark: SparkSession, base_dir: str, root: str = PHOTO_ROOT, run_ts: dt.datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    base_dir: str,
+    root: str = PHOTO_ROOT,
+    run_ts: dt.datetime = DEFAULT_AS_OF,
+    log_path: str | None = None,
 ) -> DataFrame:
-    """Whole photo-library plan, stamped with the run time."""
-    return W.photo_library_cleanup(_files(spark, base_dir), root, run_ts)
+    """Whole photo-library plan, stamped with the run time and appended to the library's change log."""
+    changes = W.photo_library_cleanup(_files(spark, base_dir), root, run_ts)
+    append_table(changes, log_path or f"{output_root(spark)}/photo_library_changes")
+    return changes
 
 
 def video_release_rename_plan(
