@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.operators import copies as C
 from sheaf.operators import images as I
 from sheaf.operators.inventory import CATALOGUE_TYPES
 from sheaf.sources.sinks import append_csv_log, append_table, output_root, read_csv_log
@@ -176,3 +177,8 @@ def metadata_csv_append(spark: SparkSession, base_dir: str, log_path: str | None
     from pyspark.sql.types import _parse_datatype_string
 
     return read_csv_log(spark, path, _parse_datatype_string(schema))
+
+
+def lookalike_images(spark: SparkSession, base_dir: str, max_difference: float = 16) -> DataFrame:
+    """All pairs of images that look alike though their files differ."""
+    return C.lookalike_images(read_table(spark, base_dir, "color_samples"), max_difference)
