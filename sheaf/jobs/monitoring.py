@@ -113,6 +113,12 @@ def gateway_source_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.gateway_source_coverage(read_table(spark, base_dir, "gateway_sources"), _matches(spark, base_dir))
 
 
+def failures_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gateway sources behind the failed refreshes of each day."""
+    datasets, sources = read_table(spark, base_dir, "bi_datasets"), read_table(spark, base_dir, "gateway_sources")
+    return M.failures_by_source(latest_run_per_day(spark, base_dir), datasets, sources, _matches(spark, base_dir))
+
+
 def grant_plan(spark: SparkSession, base_dir: str, principals: Sequence[str] | None = None) -> DataFrame:
     """User grants on every gateway and Read grants on every source for each principal."""
     if principals is None:

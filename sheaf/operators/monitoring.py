@@ -327,6 +327,32 @@ def gateway_source_coverage(gateway_sources: DataFrame, matches: DataFrame) -> D
 # --- access grants ---------------------------------------------------------------------
 
 
+def failures_by_source(latest: DataFrame, datasets: DataFrame, gateway_sources: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per day and gateway source with a failure: the datasets that use it, how many failed, and when first.
+
+    ``latest`` has one run per dataset and day; a dataset counts on the days on which it has one.
+    """
+    known = datasets.select("workspace_id", "dataset_id").distinct()
+    results = latest.select("workspace_id", "dataset_id", "day", "end_time", "status").join(known, ["workspace_id", "dataset_id"])
+    failed = F.col("status") == "Failed"
+    counted = (
+        results.join(matches, "dataset_id")
+        .groupBy("day", "gateway_id", "source_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_datasets"),
+            F.count_if(failed).alias("n_failed"),
+            F.min(F.when(failed, F.col("end_time"))).alias("first_failed_at"),
+        )
+        .where("n_failed > 0")
+    )
+    names = gateway_sources.groupBy("gateway_id", "source_id").agg(
+        F.min(F.struct("gateway_name", F.col("name").alias("source_name"))).alias("named")
+    )
+    return counted.join(names, ["gateway_id", "source_id"]).select(
+        "day", "gateway_id", "source_id", "named.*", "n_datasets", "n_failed", "first_failed_at"
+    )
+
+
 def plan_grants(principals: DataFrame, gateway_sources: DataFrame) -> DataFrame:
     """Each principal as 'User' on every gateway and as 'Read' on every gateway data source.
 
