@@ -27,6 +27,7 @@ a link.  Every pair found is then checked on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheaf.llm.components import components
-from sheaf.llm.shared_tables import scratch_folder, stored, unused
+from sheaf.llm.shared_tables import keyed_table, scratch_folder, stored, unused
 from sheaf.llm.text_arrays import mixed, running, slices, stretch_hash, words
 
 #: Band limits grow by this factor.
@@ -46,6 +47,8 @@ SMALL = 100
 HIGH_BITS = np.uint64(48)
 #: Members of a group that show which differences from its center are common.
 SHOWN = 32
+#: Signatures are grouped in so many rounds, each with its share, since all at once take more room than the texts.
+ROUNDS = 3
 #: Columns of 64 bits that sketch a whole difference.
 SKETCH = [f"sketch_{i}" for i in range(8)]
 
@@ -167,8 +170,8 @@ def _sets_of(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(measure, "id long, text_key long, n_shingles long, key long")
 
 
-def _signed_classes(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``sign`` and class ``key`` of every document's set; copies within a batch sign once."""
+def _signed_classes(docs: DataFrame, size: int, similarity: float, turn: int) -> DataFrame:
+    """``sign`` and class ``key`` of every document's set, for the signatures of one of ``ROUNDS``; copies within a batch sign once."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -177,7 +180,7 @@ def _signed_classes(docs: DataFrame, size: int, similarity: float) -> DataFrame:
             one_each = np.zeros(len(keys), bool)
             one_each[np.unique(keys, return_index=True)[1]] = True
             which, signs = signatures(elements, first, similarity)
-            keep = one_each[which]
+            keep = one_each[which] & (signs % ROUNDS == turn)
             yield pa.RecordBatch.from_arrays([pa.array(signs[keep]), pa.array(keys[which[keep]])], ["sign", "key"])
 
     return docs.select("text").mapInArrow(sign, "sign long, key long")
@@ -396,18 +399,20 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, text: str
     with scratch_folder(docs.sparkSession) as folder:
         own = docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
         profiles = stored(_sets_of(own, size), "sets", folder)
-        met = _signed_classes(own, size, percent / 100).withColumn("first", F.min("key").over(Window.partitionBy("sign")))
-        met = stored(met.where("key != first").select("first", "key").distinct(), "met", folder)
-        pairs = stored(_centered(met), "pairs", folder)
+        rounds = []
+        for turn in range(ROUNDS):
+            signed = _signed_classes(own, size, percent / 100, turn)
+            met = signed.withColumn("first", F.min("key").over(Window.partitionBy("sign"))).where("key != first")
+            rounds.append(stored(met.select("first", "key").distinct(), "met", folder))
+        pairs = stored(_centered(reduce(DataFrame.unionByName, rounds).distinct()), "pairs", folder)
 
         involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
         holders = profiles.where("key != 0").groupBy("key").agg(F.min(F.struct("text_key", "id")).alias("of")).join(involved, "key")
         texts = own.join(holders.select("key", "of.text_key", F.col("of.id").alias("holder")), "text_key")
         # Texts already lie together by their key, so repeated rows go without another shuffle.
         chosen = texts.where(F.col("id").eqNullSafe(F.col("holder"))).dropDuplicates(["text_key"]).select("key", "text")
-        sets = stored(_elements(chosen, size), "elements", folder)
-
-        found = _linked_classes(pairs, sets, percent, folder).select(F.col("node").alias("key"), "component")
+        with keyed_table(_elements(chosen, size), "key", "elements", folder) as sets:
+            found = _linked_classes(pairs, sets, percent, folder).select(F.col("node").alias("key"), "component")
 
         # Documents without words have no class; each is a group of its own.
         placed = profiles.join(found, "key", "left").withColumn("component", F.coalesce("component", "key"))

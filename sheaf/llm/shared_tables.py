@@ -26,6 +26,37 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Python tasks started in the block take at most ``size`` bytes of rows at once, so long texts don't fill their memory."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@contextmanager
+def keyed_table(df: DataFrame, key: str, name: str, folder: str) -> Iterator[DataFrame]:
+    """``df`` written once to ``folder`` in buckets of ``key``: joins on ``key`` read it in place, without a shuffle of it.
+
+    The table is known to the catalog until the block ends.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}"
+    writer = df.repartition(buckets, key).write.option("compression", "zstd").option("path", f"{folder}/{table}")
+    with small_batches(spark):
+        writer.bucketBy(buckets, key).saveAsTable(table)
+    spark.sparkContext._jvm.System.gc()
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
@@ -42,7 +73,8 @@ def stored(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     a driver with little work of its own may not do so for half an hour.
     """
     path = f"{folder or ensure_checkpoint_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

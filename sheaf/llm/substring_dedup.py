@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheaf.llm.shared_tables import stored, unused
+from sheaf.llm.shared_tables import scratch_folder, stored, unused
 from sheaf.llm.text_arrays import running, slices, stretch_hash, windows, words
 
 KMER = 12
@@ -119,19 +119,9 @@ def _without(docs: DataFrame, spans_name: str, size: int) -> DataFrame:
     return docs.mapInArrow(remove, schema)
 
 
-def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
-    """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words that remain, joined by single spaces.
-
-    A word goes if a window of ``size`` words that covers it also starts in a document with a
-    smaller ``doc_id``; windows are those of the given texts, not of what is left.  ``docs`` has
-    ``doc_id`` (an integer) and ``text``; other columns pass through, and three of these names
-    (``n_words``, ``n_removed``, ``kept``) are replaced.  A null text has no words.  A null id
-    counts as later than all others.  Rows with the same id never remove each other's words.
-    """
-    docs = docs.drop("n_words", "n_removed", "kept")
-    id_name, key_name, spans_name = (unused(docs, name) for name in ("_id", "_key", "_spans"))
-    keyed = docs.withColumns({id_name: F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), key_name: F.xxhash64("text")})
-    rows = stored(_paths(keyed.select(F.col(id_name).alias("id"), F.col(key_name).alias("text_key"), "text"), size), "paths")
+def _removed(texts: DataFrame, size: int, folder: str) -> DataFrame:
+    """``spans`` of windows to remove for each ``id`` and ``text_key`` of ``texts`` (``id, text_key, text``) that has any."""
+    rows = stored(_paths(texts, size), "paths", folder)
 
     paths = rows.groupBy("kmer", "path").agg(F.min("id").alias("source"), F.max("id").alias("last"))
     branches = paths.groupBy("kmer").agg(
@@ -143,17 +133,35 @@ def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
         .where("source < id or n_paths > 1")
         .select("id", "text_key", "start", "n", (F.col("source") < F.col("id")).alias("whole")),
         "repeated",
+        folder,
     )
 
-    span = F.collect_set(F.struct("start", "n")).alias(spans_name)  # repeated rows have the same spans
-    undecided = repeated.where("not whole").groupBy(F.col("id").alias(id_name), F.col("text_key").alias(key_name)).agg(span)
-    open_texts = keyed.select(id_name, key_name, "text").join(undecided, [id_name, key_name])
-    first_in = F.min("id").over(Window.partitionBy("window"))
-    later = _windows_of(open_texts, size).withColumn("source", first_in).where("source < id")
-    removed = (
+    span = F.collect_set(F.struct("start", "n")).alias("spans")  # repeated rows have the same spans
+    undecided = repeated.where("not whole").groupBy("id", "text_key").agg(span)
+    # Stored on its own, so that the shuffled texts are gone before the next ones are shuffled.
+    compared = stored(_windows_of(texts.join(undecided, ["id", "text_key"]), size), "windows", folder)
+    later = compared.withColumn("source", F.min("id").over(Window.partitionBy("window"))).where("source < id")
+    return (
         repeated.where("whole").select("id", "text_key", "start", "n")
         .unionByName(later.select("id", "text_key", "start", F.lit(1).alias("n")))
-        .groupBy(F.col("id").alias(id_name), F.col("text_key").alias(key_name))
+        .groupBy("id", "text_key")
         .agg(span)
     )
+
+
+def without_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
+    """``docs`` with ``n_words``, ``n_removed`` and ``kept``, the words that remain, joined by single spaces.
+
+    A word goes if a window of ``size`` words that covers it also starts in a document with a
+    smaller ``doc_id``; windows are those of the given texts, not of what is left.  ``docs`` has
+    ``doc_id`` (an integer) and ``text``; other columns pass through, and three of these names
+    (``n_words``, ``n_removed``, ``kept``) are replaced.  A null text has no words.  A null id
+    counts as later than all others.  Rows with the same id never remove each other's words.
+    """
+    docs = docs.drop("n_words", "n_removed", "kept")
+    id_name, key_name, spans_name = (unused(docs, name) for name in ("_id", "_key", "_spans"))
+    keyed = docs.withColumns({id_name: F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), key_name: F.xxhash64("text")})
+    with scratch_folder(docs.sparkSession) as folder:
+        removed = stored(_removed(keyed.select(F.col(id_name).alias("id"), F.col(key_name).alias("text_key"), "text"), size, folder), "removed")
+    removed = removed.select(F.col("id").alias(id_name), F.col("text_key").alias(key_name), F.col("spans").alias(spans_name))
     return _without(keyed.join(removed, [id_name, key_name], "left").drop(id_name, key_name), spans_name, size)

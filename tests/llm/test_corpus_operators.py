@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sheaf.llm import (
-    byte_bpe, html_extraction, jaccard_join, language_id, packing, quality_classifier, quality_rules, substring_dedup,
-    topk_search, toxicity,
+    byte_bpe, html_extraction, jaccard_join, language_id, packing, quality_classifier, quality_rules, shared_tables,
+    substring_dedup, topk_search, toxicity,
 )
 from sheaf.llm.shared_tables import labelled_texts
 from sheaf.llm.text_arrays import slices
@@ -362,3 +362,22 @@ def test_sketches_differ_in_no_more_bits_than_sets_in_elements():
         a, b = (np.unique(rng.integers(0, 2 * n + 1, n, dtype=np.uint64)) for _ in range(2))
         bits = sum(int(x).bit_count() for x in (jaccard_join.parity_sketch(a) ^ jaccard_join.parity_sketch(b)).view(np.uint64))
         assert bits <= len(np.setxor1d(a, b))
+
+
+def test_joins_on_a_keyed_table_shuffle_only_the_other_side(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").alias("key"), F.lit("x").alias("elements"))
+    others = spark.range(50).select(F.col("id").alias("key")).hint("merge")
+    with shared_tables.keyed_table(rows, "key", "elements", str(tmp_path)) as table:
+        joined = table.join(others, "key")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert joined.count() == 50
+        name = table.inputFiles()[0].split("/")[-2]
+    assert not spark.catalog.tableExists(name)
+
+
+def test_repeated_passages_leave_only_the_removed_spans_behind(spark, docs):
+    """Paths and windows are larger than the texts, so they go before the texts are read again."""
+    folder = ensure_checkpoint_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    substring_dedup.without_repeats(docs).count()
+    assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["removed"]
