@@ -83,6 +83,12 @@ def _scored(row_blocks: DataFrame, query_blocks: DataFrame, k: int, final: bool)
                     for part in parts:
                         top = np.argpartition(part, len(ids) - best, axis=1)[:, len(ids) - best :]
                         np.put_along_axis(sent, top, True, axis=1)
+                    # Only a block's k best whole scores can be among the k best of all.
+                    total = np.where(sent & others, total, -np.inf)
+                    top = np.argpartition(total, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)) :]
+                    sent = np.zeros(others.shape, bool)
+                    np.put_along_axis(sent, top, True, axis=1)
+                    sent &= total > -np.inf
                 at_q, at_x = np.nonzero(sent & others)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(q_ids[at_q]), pa.array(ids[at_x]), pa.array(total[at_q, at_x].astype(np.int64))],
@@ -94,7 +100,8 @@ def _scored(row_blocks: DataFrame, query_blocks: DataFrame, k: int, final: bool)
     parts = int(row_blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = row_blocks.drop("cutoffs").withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).repartition(parts, "part")
     copies = q.withColumn("q_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    met = dealt.join(copies, (F.col("part") == F.col("q_part")) & (F.col("dims") == F.col("q_dims")))
+    # Spark takes the copies for small, as it counts neither their number nor the size of a matrix; a broadcast would fill the driver.
+    met = dealt.join(copies.hint("merge"), (F.col("part") == F.col("q_part")) & (F.col("dims") == F.col("q_dims")))
     met = met.drop("q_dims", "part", "q_part")
     found = met.mapInArrow(score, "query_id long, vec_id long, score long")
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -381,3 +381,11 @@ def test_repeated_passages_leave_only_the_removed_spans_behind(spark, docs):
     before = set(os.listdir(folder))
     substring_dedup.without_repeats(docs).count()
     assert [name.split("-")[0] for name in set(os.listdir(folder)) - before] == ["removed"]
+
+
+def test_query_matrices_are_never_broadcast(spark):
+    rows = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    found = topk_search.top_k(topk_search.integer_vectors(rows), F.col("vec_id") % 10 == 0, 3)
+    assert found.count() == 90
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("rightHint=(strategy=merge)") == 2
