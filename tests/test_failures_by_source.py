@@ -43,3 +43,13 @@ def test_job_equals_a_plain_count(spark, data_root):
     got = monitoring.failures_by_source(spark, base).select("day", "gateway_id", "source_id", "n_datasets", "n_failed")
     assert want
     assert_same_rows(spark_rows(got), want)
+
+
+def test_sources_of_one_connection_share_their_first_match(spark):
+    sources = spark.createDataFrame(
+        [("g", "s", '{"server": "A", "database": "d"}'), ("h", "t", '{"database": "D", "server": "a"}'), ("g", "u", '{"path": "p"}'),
+         ("g", "v", "not json"), ("g", "w", None)],
+        "gateway_id string, source_id string, connection_details string",
+    )
+    found = {r.source_id: (r.first_gateway, r.first_source) for r in M.alike_sources(sources).collect()}
+    assert found == {"s": ("g", "s"), "t": ("g", "s"), "u": ("g", "u"), "v": ("g", "v"), "w": ("g", "v")}
