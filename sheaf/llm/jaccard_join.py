@@ -19,6 +19,8 @@ close to it, which links most of them.
 Classes that these links leave in different components can still be similar, but only if what
 sets each apart from the second center overlaps: such differences are short lists, so a join on
 the first few of their elements finds the remaining pairs without forming all pairs of a group.
+Copies with an edit in common meet there in large numbers.  They are first compared with one of
+them that differs little from the center, and the join then leaves out those found linked.
 Differences that many members have, as where the center itself was edited, come last in those
 lists, and members that meet there must also have sketches of their differences close enough for
 a link.  Every pair found is then checked on the whole sets.
@@ -307,21 +309,53 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFr
     return rows.mapInArrow(differ, f"at long, near boolean, rest long, b long, component long, size long, whole long, {sketch}")
 
 
-def _missed(groups: DataFrame, sets: DataFrame, percent: int, folder: str) -> DataFrame:
-    """Pairs ``a``, ``b`` of classes of one group (``a``: center, ``b``, ``component``) that may be similar though in different components.
+def _shared(lists: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``_differences`` whose element tells apart classes of several components.
+
+    ``hub`` is the class with that element which differs least from the center, ``holders`` counts
+    the classes with it.  Most elements belong to one class alone, so few rows stay.
+    """
+    same = Window.partitionBy("at")
+    found = []
+    for turn in range(ROUNDS):
+        own = lists.where(F.pmod("at", F.lit(ROUNDS)) == turn).withColumns(
+            {
+                "hub": F.min(F.struct("size", "b")).over(same),
+                "holders": F.count(F.lit(1)).over(same),
+                "least": F.min("component").over(same),
+                "most": F.max("component").over(same),
+            }
+        )
+        found.append(stored(own.where("least != most").drop("least", "most"), "shared", folder))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _hubs(shared: DataFrame) -> DataFrame:
+    """Each class ``a`` with two hubs ``b`` that are likely to be similar, from the rows of ``_shared``.
+
+    One has few differences besides those of ``a``, the other has differences that few classes share:
+    what sets the center itself apart is in every list and tells no copies from others.
+    """
+    met = shared.where("b != hub.b").groupBy(F.col("b").alias("a"), F.col("hub.b").alias("b")).agg(
+        (2 * F.count(F.lit(1)) - F.min("hub.size")).alias("promise"), F.sum(1 / F.col("holders")).alias("rarity")
+    )
+    best = [F.max_by("b", F.struct(by, "b")) for by in ("promise", "rarity")]
+    return met.groupBy("a").agg(F.array_distinct(F.array(*best)).alias("hubs")).select("a", F.explode("hubs").alias("b"))
+
+
+def _missed(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of classes that may be similar though in different components, from the rows of ``_shared``.
 
     ``promise`` is higher the more of their differences from the center they share.
     """
-    common = stored(_common_differences(groups, sets), "common", folder)
-    lists = stored(_differences(groups, sets, percent, common), "differences", folder)
-    near = lists.where("near").select("at", *[F.col(c).alias(f"other_{c}") for c in ("b", "component", "rest", "size", "whole", *SKETCH)])
+    near = shared.where("near").select("at", *[F.col(c).alias(f"other_{c}") for c in ("b", "component", "rest", "size", "whole", *SKETCH)])
     # Similar sets share at least half of what their differences have beyond the most they may
     # differ by, and from their first shared element on both lists must still be that long.
     apart = F.floor((F.col("whole") + F.col("other_whole")) * (100 - percent) / (100 + percent) + 1e-9)
     needed = F.col("size") + F.col("other_size") - apart
     unlike = sum((F.bit_count(F.col(s).bitwiseXOR(F.col(f"other_{s}"))) for s in SKETCH), F.lit(0))
     return (
-        lists.join(near, "at")
+        shared.join(near, "at")
         .where("component != other_component and other_size <= size")
         .where((2 * F.least("rest", "other_rest") >= needed) & (unlike <= apart))
         .groupBy(F.least("b", "other_b").alias("a"), F.greatest("b", "other_b").alias("b"))
@@ -362,7 +396,15 @@ def _linked_classes(pairs: DataFrame, sets: DataFrame, percent: int, folder: str
     labelled = members.join(found.select(F.col("node").alias("b"), "component"), "b", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "b"))
     several = labelled.groupBy("a").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least != most")
-    missed = stored(_missed(labelled.join(several, "a", "left_semi"), sets, percent, folder), "missed", folder)
+    groups = labelled.join(several, "a", "left_semi")
+    common = stored(_common_differences(groups, sets), "common", folder)
+    shared = _shared(stored(_differences(groups, sets, percent, common), "differences", folder), folder)
+
+    # Copies with an edit in common mostly link to the one that has little else, which spares comparing all of them.
+    found = _joined(found, _compared(_hubs(shared), sets, percent).where("linked"), folder)
+    now = found.select(F.col("node").alias("b"), F.col("component").alias("joined"))
+    shared = shared.join(now, "b", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+    missed = stored(_missed(shared, percent), "missed", folder)
 
     # One link joins a class to a component, so the likeliest partner of each comes first.
     likeliest = [

@@ -120,6 +120,36 @@ def test_large_group_just_below_the_threshold(spark):
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
 
 
+def test_copies_that_share_an_edit_are_not_all_compared(spark, monkeypatch):
+    """Six versions of a text, just below the threshold, each with 25 copies that have an edit of their own."""
+    rng = random.Random(3)
+    base, texts = sentence(rng, 120, 5000).split(), []
+    for i in range(150):
+        words = list(base)
+        words[5 + 18 * (i % 6)] = f"version{i % 6}"
+        words[14 + 18 * rng.randrange(6)] = f"edit{i}"
+        texts.append((i, " ".join(words)))
+    rows, stored = {}, jaccard_join.stored
+
+    def counted(df, name, folder=None):
+        table = stored(df, name, folder)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string"), 4, 85)
+    sets = [shingles(t, 4) for _, t in texts]
+    label = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if label[a] != label[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((label[a], label[b]))
+                label = [low if x == high else x for x in label]
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == dict(enumerate(label))
+    assert len(set(label)) > 1
+    assert rows["missed"] < len(texts)
+
+
 def test_repeated_passages_go_from_later_documents(docs, texts):
     first = {}
     for i, text in texts:
