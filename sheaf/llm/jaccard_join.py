@@ -304,7 +304,8 @@ def _differences(pairs: DataFrame, sets: DataFrame, percent: int, common: DataFr
                 ["at", "near", "rest", "b", "component", "size", "whole", *SKETCH],
             )
 
-    rows = _with_sets(pairs, sets).join(common, "a", "left").select("a", "b", "component", "x", "y", "common")
+    # Joined before the sets, which are far larger and would all be shuffled once more after them.
+    rows = _with_sets(pairs.join(common, "a", "left"), sets).select("a", "b", "component", "x", "y", "common")
     sketch = ", ".join(f"{name} long" for name in SKETCH)
     return rows.mapInArrow(differ, f"at long, near boolean, rest long, b long, component long, size long, whole long, {sketch}")
 

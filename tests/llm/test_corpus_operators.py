@@ -405,6 +405,17 @@ def test_joins_on_a_keyed_table_shuffle_only_the_other_side(spark, tmp_path):
     assert not spark.catalog.tableExists(name)
 
 
+def test_sets_are_shuffled_once_for_their_differences(spark, tmp_path):
+    rows = spark.range(100).select(F.col("id").alias("key"), F.lit(b"elements").alias("elements"))
+    pairs = spark.range(50).select((F.col("id") % 5).alias("a"), F.col("id").alias("b"), F.col("id").alias("component"))
+    common = spark.range(9).select(F.col("id").alias("a"), F.lit(b"").alias("common"))
+    with shared_tables.keyed_table(rows, "key", "elements", str(tmp_path)) as sets:
+        found = jaccard_join._differences(pairs.hint("merge"), sets.hint("merge"), 80, common.hint("merge"))
+        plan = found._jdf.queryExecution().executedPlan().toString().split("\n")
+    shuffled = [line for line in plan if "Exchange hashpartitioning" in line]
+    assert len(shuffled) == 3  # the pairs, what is common, and the pairs with one set each
+
+
 def test_repeated_passages_leave_only_the_removed_spans_behind(spark, docs):
     """Paths and windows are larger than the texts, so they go before the texts are read again."""
     folder = ensure_checkpoint_dir(spark).removeprefix("file:")
