@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +56,8 @@ PLACEMENTS = [
     [1] * 6 + [-1] * 6,
     [1, 1, 1, -1, -1, -1] * 2,
 ]
+VALUES_PER_BLOCK = 65_536  # colours of images that are compared with another block at once
+IMAGES_PER_BLOCK = 256
 MEMBERS_PER_TASK = 1000  # equal images whose pairs with one other are listed together
 
 
@@ -91,8 +95,63 @@ def _pictures(samples: DataFrame) -> DataFrame:
     )
 
 
-def _distance(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda n, d: n + d)
+def _close(images_a: pa.StructScalar, images_b: pa.StructScalar, same: bool, max_difference: float) -> tuple[list[np.ndarray], np.ndarray]:
+    """Kinds of both blocks that differ by ``max_difference`` or less, and by how much; of a block and itself each pair once."""
+    kinds, quarters, pixels = zip(*(
+        (b.field("kind"), *(b.field(f).flatten().to_numpy().astype(np.int64).reshape(len(b), -1) for f in ("quarters", "pixels")))
+        for b in (images_a.values, images_b.values)
+    ))
+    size = pixels[0].shape[1]
+    found = [np.zeros((0, 2), np.int64)]
+    differences = [np.zeros(0)]
+    for i in range(len(kinds[0])):
+        near = np.flatnonzero(np.abs(quarters[1] - quarters[0][i]).sum(axis=1) <= max_difference * size)
+        near = near[near > i] if same else near
+        total = np.abs(pixels[1][near] - pixels[0][i]).sum(axis=1)
+        close = total <= max_difference * size
+        found.append(np.stack([np.full(close.sum(), i), near[close]], axis=1))
+        differences.append(total[close] / size)
+    at = np.concatenate(found)
+    return [k.take(pa.array(at[:, side])) for side, k in enumerate(kinds)], np.concatenate(differences)
+
+
+def _close_kinds(kinds: DataFrame, max_difference: float) -> DataFrame:
+    """``kind_a, kind_b, difference`` of all kinds that differ by ``max_difference`` or less."""
+    most = F.size("pixels") * F.lit(float(max_difference))
+    sums = [sum(F.get("quarters", F.lit(i)) * s for i, s in enumerate(signs) if s) for signs in PLACEMENTS]
+    # Images with little contrast between their halves lie around 0, so that is the middle of a cell.
+    cell = F.array(*[F.floor(s / (F.floor("most") + 1) + 0.5) for s in sums])
+    whole = kinds.where(~F.exists("pixels", F.isnull)).withColumn("most", most)
+    placed = whole.select("shape", cell.alias("cell"), "kind", "quarters", F.col("pixels").cast("array<int>").alias("pixels"))
+    values = F.greatest(F.size("pixels"), F.lit(VALUES_PER_BLOCK // IMAGES_PER_BLOCK))
+    blocks = placed.groupBy("shape", "cell").agg(F.ceil(F.sum(values) / VALUES_PER_BLOCK).alias("blocks"))
+    blocks = written(
+        placed.join(blocks, ["shape", "cell"])
+        .groupBy("shape", "cell", F.pmod(F.xxhash64("kind"), "blocks").alias("block"))
+        .agg(F.min("kind").alias("first"), F.collect_list(F.struct("kind", "quarters", "pixels")).alias("images")),
+        "blocks",
+    )
+
+    # One of two opposite steps is enough: the other image takes it.
+    steps = [s for s in product([-1, 0, 1], repeat=len(PLACEMENTS)) if s >= (0,) * len(PLACEMENTS)]
+    step = F.explode(F.array(*[F.array(*[F.lit(i) for i in s]) for s in steps]))
+    a = blocks.select("shape", "cell", F.col("first").alias("first_a"), step.alias("step")).select(
+        "shape", F.zip_with("cell", "step", lambda c, s: c + s).alias("cell"), "first_a", F.exists("step", lambda s: s != 0).alias("beside")
+    )
+    met = a.join(blocks.select("shape", "cell", F.col("first").alias("first_b")), ["shape", "cell"])
+    met = met.where(F.col("beside") | (F.col("first_a") <= F.col("first_b"))).select("first_a", "first_b")
+    for side in "ab":
+        images = blocks.select(F.col("first").alias(f"first_{side}"), F.col("images").alias(f"images_{side}"))
+        met = met.join(images.hint("merge"), f"first_{side}")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for same, images_a, images_b in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                (kind_a, kind_b), difference = _close(images_a, images_b, same, max_difference)
+                yield pa.RecordBatch.from_arrays([kind_a, kind_b, pa.array(difference)], ["kind_a", "kind_b", "difference"])
+
+    same = (F.col("first_a") == F.col("first_b")).alias("same")
+    return met.select(same, "images_a", "images_b").mapInArrow(compare, "kind_a string, kind_b string, difference double")
 
 
 def lookalike_images(samples: DataFrame, max_difference: float = 16) -> DataFrame:
@@ -112,24 +171,7 @@ def lookalike_images(samples: DataFrame, max_difference: float = 16) -> DataFram
     )
     members = images.join(kinds.select("shape", "pixels", "kind"), ["shape", "pixels"]).select("kind", "path")
 
-    most = F.size("pixels") * F.lit(float(max_difference))
-    sums = [sum(F.get("quarters", F.lit(i)) * s for i, s in enumerate(signs) if s) for signs in PLACEMENTS]
-    cell = F.array(*[F.floor(s / (F.floor("most") + 1)) for s in sums])
-    placed = kinds.withColumn("most", most).select("shape", "kind", "quarters", "most", cell.alias("cell"))
-    # One of two opposite steps is enough: the other image takes it.
-    steps = [s for s in product([-1, 0, 1], repeat=len(PLACEMENTS)) if s >= (0,) * len(PLACEMENTS)]
-    step = F.explode(F.array(*[F.array(*[F.lit(i) for i in s]) for s in steps]))
-    a = placed.withColumn("step", step).select(
-        "shape", F.zip_with("cell", "step", lambda c, s: c + s).alias("cell"), F.col("kind").alias("kind_a"),
-        F.col("quarters").alias("quarters_a"), "most", F.exists("step", lambda s: s != 0).alias("beside"),
-    )
-    b = placed.select("shape", "cell", F.col("kind").alias("kind_b"), F.col("quarters").alias("quarters_b"))
-    near = a.join(b, ["shape", "cell"]).where(F.col("beside") | (F.col("kind_a") < F.col("kind_b")))
-    near = near.where(_distance("quarters_a", "quarters_b") <= F.col("most")).select("kind_a", "kind_b", "most")
-    for side in "ab":
-        near = near.join(kinds.select(F.col("kind").alias(f"kind_{side}"), F.col("pixels").alias(f"pixels_{side}")), f"kind_{side}")
-    close = near.withColumn("total", _distance("pixels_a", "pixels_b")).where("total <= most")
-    links = close.select("kind_a", "kind_b", (F.col("total") / F.size("pixels_a")).alias("difference")).union(
+    links = _close_kinds(kinds, max_difference).union(
         kinds.where("n > 1").select("kind", F.col("kind").alias("same"), F.lit(0.0))
     )
 

@@ -56,3 +56,31 @@ def test_lookalikes_ignore_pixel_size_and_list_equal_images(spark, monkeypatch):
     want += [(p, q, 0.0) for p in same for q in same if p < q]
     assert_same_rows(spark_rows(C.lookalike_images(df)), want)
     assert C.lookalike_images(df.limit(0)).count() == 0
+
+
+def test_lookalikes_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(C, "VALUES_PER_BLOCK", 160)
+    monkeypatch.setattr(C, "IMAGES_PER_BLOCK", 10)
+    rows, save = {}, C.written
+
+    def counted(df, name):
+        table = save(df, name)
+        rows[name] = table.count()
+        return table
+
+    monkeypatch.setattr(C, "written", counted)
+    rng = random.Random(8)
+    images = {f"i{n}": [[100 + 20 * (n % 3) + rng.randint(-30, 30) for _ in "rgb"] for _ in range(4)] for n in range(120)}
+    df = spark.createDataFrame(
+        [(p, i % 2, i // 2, *colours) for p, spots in images.items() for i, colours in enumerate(spots)],
+        "path string, x int, y int, r int, g int, b int",
+    )
+    want = []
+    for p, one in images.items():
+        for q, other in images.items():
+            total = sum(abs(u - v) for s, t in zip(one, other) for u, v in zip(s, t))
+            if p < q and total <= 16 * 12:
+                want.append((p, q, total / 12))
+    assert want
+    assert_same_rows(spark_rows(C.lookalike_images(df)), want)
+    assert 1 < rows["blocks"] < len(images) / 2
