@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from sheaf.llm.text_arrays import slices
+from sheaf.llm.text_arrays import slices, text_hashes
 
 #: Pre-tokens of the 50k byte-level vocabularies.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,9 +32,11 @@ PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 CUT = re.compile(r"(?= \S)")
 #: A text where some space has no visible character after it.
 LOOSE_SPACE = r" ([\pZ\x00-\x20\x{85}]|$)"
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 3 << 20
 KNOWN_CHUNKS = 1_000_000
 KNOWN_LENGTH = 48
+#: Chunks that are encoded at once: an encoder's results take far more memory than their ids.
+GROUP_CHUNKS = 1 << 14
 
 
 class RankQueue:
@@ -181,46 +183,97 @@ class ChunkIds:
     """Ids of whole texts (little-endian unsigned 32-bit) from an encoder of short chunks.
 
     Words repeat: each batch encodes a distinct chunk once, and the first ``KNOWN_CHUNKS``
-    short ones, which include the frequent words, are remembered.
+    short ones, which include the frequent words, are remembered.  A worker keeps them while it
+    lives, so they stand in flat arrays, which take a quarter of a dict's memory.
     """
 
     def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]]) -> None:
         self.encode_chunks = encode_chunks
-        self.known: dict[str, bytes] = {}
-
-    def of_chunks(self, chunks: list[str]) -> list[bytes]:
-        ids = list(map(self.known.get, chunks))
-        new = list({c for c, i in zip(chunks, ids) if i is None})
-        found = {c: array("I", i).tobytes() for c, i in zip(new, self.encode_chunks(new))}
+        self.known = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.uint32)  # of all known chunks, end to end
+        self.ends = np.zeros(1, np.int64)  # of each chunk's ids, after a 0
+        self.hashes = np.zeros(0, np.uint64)  # ascending
+        self.places = np.zeros(0, np.uint32)  # in ``known``, of each hash
+
+    def places_of(self, chunks: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Where each chunk is in ``known``, or -1."""
+        at = np.searchsorted(self.hashes, hashes)
+        rows = np.flatnonzero(at < len(self.hashes))
+        rows = rows[self.hashes[at[rows]] == hashes[rows]]
+        places = self.places[at[rows]]
+        same = pc.equal(self.known.take(pa.array(places)), chunks.take(pa.array(rows))).to_numpy(zero_copy_only=False)
+        found = np.full(len(chunks), -1)
+        found[rows[same]] = places[same]
+        return found
+
+    def encoded(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all chunks, end to end, and the number of each."""
+        ids, length = array("I"), array("q")
+        for start in range(0, len(chunks), GROUP_CHUNKS):
+            for found in self.encode_chunks(chunks.slice(start, GROUP_CHUNKS).to_pylist()):
+                ids.extend(found)
+                length.append(len(found))
+        return np.frombuffer(ids, np.uint32), np.frombuffer(length, np.int64)
+
+    def of_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array with the ids of all ``chunks`` (distinct), and where each one's begin and how many they are."""
+        is_short = pc.less_equal(pc.utf8_length(chunks), KNOWN_LENGTH).to_numpy(zero_copy_only=False)
+        short = np.flatnonzero(is_short)
+        words = chunks.take(pa.array(short))
+        hashes = text_hashes(words)
+        places = np.full(len(chunks), -1)
+        places[short] = self.places_of(words, hashes)
+        fresh = places[short] < 0
+        new = np.append(short[fresh], np.flatnonzero(~is_short))
+        places[new] = len(self.known) + np.arange(len(new))
+        new_ids, new_length = self.encoded(chunks.take(pa.array(new)))
+        ids = np.append(self.ids, new_ids)
+        ends = np.append(self.ends, self.ends[-1] + np.cumsum(new_length))
         if len(self.known) < KNOWN_CHUNKS:
-            self.known.update((c, i) for c, i in found.items() if len(c) <= KNOWN_LENGTH)
-        return [found[c] if i is None else i for c, i in zip(chunks, ids)]
+            self.remember(words.filter(pa.array(fresh)), hashes[fresh], ids, ends)
+        return ids, ends[places], ends[places + 1] - ends[places]
+
+    def remember(self, chunks: pa.Array, hashes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        """Add new chunks, whose ids follow the known ones in ``ids``."""
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.places = np.insert(self.places, at, order + len(self.known))
+        self.known = pa.concat_arrays([self.known, chunks])
+        self.ends = ends[: len(self.known) + 1].copy()
+        self.ids = ids[: self.ends[-1]].copy()
+
+    def of_texts(self, chunks: pa.Array, at: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """Ids of texts that are the ``chunks`` numbered ``at``, end to end; ``ends``: of each text in ``at``, after a 0."""
+        ids, start, length = self.of_chunks(chunks)
+        all_ids = gathered(ids, start, length, at)
+        ends = np.append(0, np.cumsum(length[at]))[ends]
+        return [all_ids[i:j].tobytes() for i, j in zip(ends[:-1], ends[1:])]
 
     def __call__(self, column: pa.Array) -> list[bytes]:
         """Ids of each text; null reads as empty."""
-        column = column.fill_null("")
+        column = column.cast(pa.string()).fill_null("")
         loose = pc.match_substring_regex(column, LOOSE_SPACE).to_numpy(zero_copy_only=False)
         out: list[bytes] = [b""] * len(column)
-        for row in np.flatnonzero(loose):
-            out[row] = b"".join(self.of_chunks(CUT.split(column[int(row)].as_py())))
-        rows = np.flatnonzero(~loose)
-        if not len(rows):
-            return out
-        parts = pc.split_pattern(column.filter(pa.array(~loose)), " ")
-        heads = parts.offsets.to_numpy()
-        heads, n = heads - heads[0], len(rows)
-        coded = parts.flatten().dictionary_encode()
-        at = coded.indices.to_numpy().astype(np.int64)
-        # The first word of a text has no space before it.
-        distinct = coded.dictionary.to_pylist()
-        first = [distinct[i] for i in at[heads[:-1]]]
-        at[heads[:-1]] = len(distinct) + np.arange(n)
-        ids = self.of_chunks([" " + word for word in distinct] + first)
-        length = np.array([len(i) // 4 for i in ids])
-        all_ids = gathered(np.frombuffer(b"".join(ids), "<u4"), np.cumsum(length) - length, length, at)
-        ends = np.append(0, np.cumsum(length[at]))[heads]
-        for row, start, end in zip(rows, ends[:-1], ends[1:]):
-            out[row] = all_ids[start:end].tobytes()
+        if loose.any():
+            rows = np.flatnonzero(loose)
+            cut = [pa.array(CUT.split(column[int(row)].as_py()), pa.string()) for row in rows]
+            coded = pa.concat_arrays(cut).dictionary_encode()
+            ends = np.append(0, np.cumsum([len(c) for c in cut]))
+            for row, ids in zip(rows, self.of_texts(coded.dictionary, coded.indices.to_numpy(), ends)):
+                out[row] = ids
+        if not loose.all():
+            parts = pc.split_pattern(column.filter(pa.array(~loose)), " ")
+            ends = parts.offsets.to_numpy()
+            ends = ends - ends[0]
+            coded = parts.flatten().dictionary_encode()
+            at = coded.indices.to_numpy().astype(np.int64)
+            # The first word of a text has no space before it.
+            first = coded.dictionary.take(pa.array(at[ends[:-1]])).dictionary_encode()
+            at[ends[:-1]] = len(coded.dictionary) + first.indices.to_numpy()
+            spaced = pc.binary_join_element_wise("", coded.dictionary, " ")
+            for row, ids in zip(np.flatnonzero(~loose), self.of_texts(pa.concat_arrays([spaced, first.dictionary]), at, ends)):
+                out[row] = ids
         return out
 
 

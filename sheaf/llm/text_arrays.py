@@ -78,6 +78,15 @@ def stretch_hash(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mixed((sums[end] - sums[start]) * _power(_BASE_INVERSE, len(sums))[start] + (end - start).astype(np.uint64))
 
 
+def text_hashes(column: pa.Array, rows: int = 1 << 14) -> np.ndarray:
+    """A hash of each text of ``column``, taken ``rows`` texts at a time."""
+    found = [np.zeros(0, np.uint64)]
+    for start in range(0, len(column), rows):
+        data, offsets = utf8(column.slice(start, rows))
+        found.append(stretch_hash(running(_BYTE_VALUES[data]), offsets[:-1], offsets[1:]))
+    return np.concatenate(found)
+
+
 @dataclass
 class Words:
     """Words of a batch of texts: their row, byte range and hash, and for each row its first word's index."""

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -195,6 +196,28 @@ def test_packed_pieces_join_to_whole_documents_without_gaps(docs, texts):
     assert all(len(r["ids"]) == 4 * r["length"] and r["offset"] + r["length"] <= 64 for r in rows)
 
 
+def test_known_words_take_little_memory():
+    text = " ".join(f"word{i}" for i in range(100_000))
+    ids_of = byte_bpe.ChunkIds(lambda chunks: [[len(c), 1000, 2000] for c in chunks])
+    ids_of(pa.array(["warm up"]))
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+        ids_of(pa.array([text]))
+        taken = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert taken < 100 * 100_000
+
+
+def test_known_words_are_told_apart_when_their_hashes_are_equal(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "text_hashes", lambda column: np.zeros(len(column), np.uint64), raising=False)
+    ids_of = byte_bpe.ChunkIds(lambda chunks: [list(c.encode()) for c in chunks])
+    texts = ["one two", "two one  ", None, "three one " + "x" * 100, "", " one", "two one  "]
+    for _ in range(3):
+        assert [np.frombuffer(i, "<u4").tolist() for i in ids_of(pa.array(texts))] == [list((t or "").encode()) for t in texts]
+
+
 def test_top_k_equals_a_full_ranking(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 12)).round(2)
