refresh_outages: one shuffle brings the runs of a dataset together

Symptom: refresh_outages shuffled each run about five times to find the outages of 0.06 GB of runs.
Evidence: every dataset was split into days, so a distinct, two day totals, two joins and two windows each moved nearly all rows; most datasets have hardly more than one run a day, so the totals were as large as the runs.
Fix: datasets below an even share of a shuffle partition are sorted once, and outages, repeats and numbers are found in that order; only larger ones still go day by day. They are fewer than the partitions, so their list is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1115 -> 476 s, shuffle 9.62 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.33 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3966 -> 1780 s, shuffle 60.02 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 7.97 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 714 -> 643 s, shuffle 8.88 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.32 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -13,6 +13,8 @@ from sheaf.operators.monitoring import RUN_COLUMNS, run_error_details
 
 DATASET = ["workspace_id", "dataset_id"]
 MICROS_PER_HOUR = 3_600_000_000
+#: A task takes the runs of such a dataset at once, whatever share of all runs they are.
+FEW_RUNS = 10_000
 
 
 def _with_earlier_count(rows: DataFrame, counted: Column, order: list[str], name: str) -> DataFrame:
@@ -33,34 +35,71 @@ def _with_earlier_count(rows: DataFrame, counted: Column, order: list[str], name
     return counts.drop("_base", *[f"_{k}" for k in keys])
 
 
-def outages(runs: DataFrame) -> DataFrame:
-    """Unbroken series of failed runs of each dataset, with their length and the recovery that ended them.
+def _busy_datasets(runs: DataFrame) -> DataFrame:
+    """Datasets with more runs than an even share of a shuffle partition, so there are fewer of them than partitions."""
+    partitions = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = runs.groupBy(*DATASET).agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.sum("n").alias("total"))
+    share = F.greatest(F.col("total") / partitions, F.lit(FEW_RUNS))
+    return sizes.crossJoin(F.broadcast(total)).where(F.col("n") > share).select(*[F.col(k).alias(f"_{k}") for k in DATASET])
 
-    Only completed and failed runs with an end count, ordered by end, request and status.  The
-    failed runs of one outage, and the completed run after it, have the same number of completed
-    runs before them, which is what groups them.
-    """
-    ended = runs.select(*RUN_COLUMNS).distinct().where("status in ('Completed', 'Failed') and end_time is not null")
-    ended = ended.withColumn("day", utc_date(F.col("end_time")))
-    failed = F.col("status") == "Failed"
-    series = _with_earlier_count(ended, ~failed, ["end_time", "request_id", "status"], "series")
-    found = series.groupBy(*DATASET, "series").agg(
-        F.count_if(failed).alias("n_failed"),
+
+def _series_summary(failed: Column, n_failed: Column) -> list[Column]:
+    return [
+        n_failed.alias("n_failed"),
         F.min(F.when(failed, F.col("end_time"))).alias("first_failed_at"),
         F.max(F.when(failed, F.col("end_time"))).alias("last_failed_at"),
         F.max(F.when(~failed, F.col("end_time"))).alias("recovered_at"),
-    )
+    ]
+
+
+def _outages_at_once(ended: DataFrame) -> DataFrame:
+    """Numbered outages, from one shuffle that brings all runs of a dataset together.
+
+    A run that is listed again has the same place in the order, and the failed runs of a series
+    have places without a gap, so these count each run once.
+    """
+    failed = F.col("status") == "Failed"
+    order = ["end_time", "request_id", "status"]
+    runs = Window.partitionBy(*DATASET).orderBy(*order, *[c for c in RUN_COLUMNS if c not in order + DATASET])
+    placed = ended.withColumns({
+        "series": F.count(F.when(~failed, 1)).over(runs.rowsBetween(Window.unboundedPreceding, -1)),
+        "place": F.dense_rank().over(runs).cast("long"),
+        "after_failure": F.lag(failed).over(runs),
+    })
+    place = F.when(failed, F.col("place"))
+    in_outage = placed.where(failed | F.col("after_failure"))  # few runs, so grouping them takes little memory
+    found = in_outage.groupBy(*DATASET, "series").agg(*_series_summary(failed, F.max(place) - F.min(place) + 1))
+    number = F.row_number().over(Window.partitionBy(*DATASET).orderBy("series"))
+    return found.withColumn("outage_no", number.cast("long"))
+
+
+def _outages_by_day(ended: DataFrame) -> DataFrame:
+    """The same outages, with the runs of a dataset spread over as many tasks as it has days."""
+    failed = F.col("status") == "Failed"
+    by_day = ended.distinct().withColumn("day", utc_date(F.col("end_time")))
+    series = _with_earlier_count(by_day, ~failed, ["end_time", "request_id", "status"], "series")
+    found = series.groupBy(*DATASET, "series").agg(*_series_summary(failed, F.count_if(failed)))
     found = found.where("n_failed > 0").withColumn("day", utc_date(F.col("first_failed_at")))
     numbered = _with_earlier_count(found, F.lit(True), ["series"], "earlier")
+    return numbered.withColumn("outage_no", (F.col("earlier") + 1).cast("long"))
+
+
+def outages(runs: DataFrame) -> DataFrame:
+    """Unbroken series of failed runs of each dataset, with their length and the recovery that ended them.
+
+    Only completed and failed runs with an end count, ordered by end, request and status.  The
+    failed runs of one outage, and the completed run after it, have the same number of completed
+    runs before them, which is what groups them.  Only datasets with a large share of all runs are
+    worked on day by day, which takes several more shuffles.
+    """
+    ended = runs.select(*RUN_COLUMNS).where("status in ('Completed', 'Failed') and end_time is not null")
+    busy = F.broadcast(_busy_datasets(runs))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in DATASET])
     lasted = (F.unix_micros("recovered_at") - F.unix_micros("first_failed_at")) / F.lit(1_000_000.0)
-    return numbered.select(
-        *DATASET,
-        (F.col("earlier") + 1).cast("long").alias("outage_no"),
-        "n_failed",
-        "first_failed_at",
-        "last_failed_at",
-        "recovered_at",
-        lasted.alias("outage_s"),
+    columns = [*DATASET, "outage_no", "n_failed", "first_failed_at", "last_failed_at", "recovered_at", lasted.alias("outage_s")]
+    return _outages_at_once(ended.join(busy, same, "left_anti")).select(*columns).unionByName(
+        _outages_by_day(ended.join(busy, same, "left_semi")).select(*columns)
     )
 
 

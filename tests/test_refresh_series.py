@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from sheaf.jobs import monitoring
 from sheaf.operators import refresh_series
 from sheaf.tables import read_table
@@ -49,6 +51,26 @@ def test_outages_equal_a_plain_window(spark, data_root):
     assert_same_rows(spark_rows(monitoring.refresh_outages(spark, base)), duck_rows(OUTAGES_SQL, base, ["refresh_runs"]))
 
 
+@pytest.mark.parametrize("few", [0, 10_000])
+def test_outages_are_the_same_for_datasets_with_few_and_many_runs(spark, monkeypatch, few):
+    monkeypatch.setattr(refresh_series, "FEW_RUNS", few)  # with 0, the first dataset is worked on day by day
+    ends = [at(1 + i // 4, 2 + i % 4) for i in range(80)]
+    many = [("r", None, "d", "", None, e, "Completed" if i % 10 == 9 else "Failed", None) for i, e in enumerate(ends)]
+    # Made up for the test: runs that end at once, one listed again, and one listed with another message.
+    runs = [("b", "Failed", None), ("a", "Completed", None), ("a", "Completed", "{}"), ("b", "Failed", None), ("b", "Failed", "{}"), (None, "Failed", None)]
+    odd = [(r, "w", "d", None, None, at(1, 2), s, e) for r, s, e in runs] + [("c", "w", "d", None, None, None, "Completed", None)]
+    got = refresh_series.outages(spark.createDataFrame(many + many[:9] + odd, RUNS)).select("workspace_id", "outage_no", "n_failed", "outage_s")
+    want = [(None, i + 1, 9, (ends[10 * i + 9] - ends[10 * i]).total_seconds()) for i in range(8)]
+    assert_same_rows(spark_rows(got), want + [("w", 1, 1, 0.0), ("w", 2, 2, None)])
+
+
+def test_one_shuffle_brings_the_runs_of_a_dataset_together(spark, data_root):
+    found = monitoring.refresh_outages(spark, f"{data_root}/sf0.001")
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("+- Exchange hashpartitioning") <= 3  # the runs, and the sizes of datasets for two sums
+
+
 def test_peaks_equal_a_count_at_every_start(spark, data_root):
     base = f"{data_root}/sf0.001"
     runs = read_table(spark, base, "refresh_runs").distinct().where("end_time > start_time").collect()
