@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions import paths as P
 from sheaf.operators.ordering import dense_position, rank_in_group
+from sheaf.session import written
 
 SUFFIXED = r"^(.*)_([1-9][0-9]{0,17})$"
 
@@ -49,6 +50,7 @@ def assign_free_names(claims: DataFrame, taken: DataFrame | None = None) -> Data
     flagged = ranked.join(t.withColumn("_taken", F.lit(True)), ["scope", "_lname"], "left").withColumn(
         "_taken", F.coalesce("_taken", F.lit(False))
     )
+    flagged = written(flagged, "ranked-claims")  # every step below reads it
     winners = flagged.filter((F.col("_k") == 1) & ~F.col("_taken")).select(
         "scope", "path", F.col("name").alias("final_name")
     )
@@ -56,7 +58,7 @@ def assign_free_names(claims: DataFrame, taken: DataFrame | None = None) -> Data
         "_j", F.when(F.col("_taken"), F.col("_k")).otherwise(F.col("_k") - 1)
     )
     n_losers = losers.groupBy("scope", "_lname").agg(F.count(F.lit(1)).alias("_n"))
-    used = t.unionByName(c.select("scope", "_lname")).distinct()
+    used = t.unionByName(flagged.select("scope", "_lname")).distinct()
     base, m = _split_suffix(F.col("_lname"))
     blocked = used.select("scope", base.alias("_base"), m.alias("_m")).filter(F.col("_m").isNotNull()).distinct()
     blocked = blocked.join(n_losers.select("scope", F.col("_lname").alias("_base")), ["scope", "_base"], "left_semi")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from sheaf.operators.inventory import repair_extensions
 from sheaf.plans.naming import assign_free_names
 
 
@@ -89,3 +90,15 @@ def test_random_inputs_match_brute_force(spark):
             claims.append((scope, f"/src{rng.randint(0, 9)}/{i:03d}/{name}", name))
         taken = [(rng.choice(["s1", "s2"]), rng.choice(stems) + rng.choice(exts)) for _ in range(8)]
         assert _run(spark, claims, taken) == brute_force(claims, taken)
+
+
+def test_repairs_read_the_inventory_once_and_keep_odd_rows(spark, tmp_path):
+    # Made up for the test: each name's real type, with a clash, a repeated row and missing values.
+    listed = [("d", "a.png", "png", ".jpg"), ("d", "a.png", "png", ".jpg"), ("d", "A.jpg", "jpg", ".jpg"), ("d", "a_1.JPG", "JPG", ".jpg"),
+              ("e", "b.jpeg", "jpeg", ".jpg"), ("e", "c", None, ".png"), ("e", "d", "", ".png"), ("e", "f.txt", "txt", None), (None, "g.png", "png", ".gif")]
+    rows = [(d, n, f"{d}/{n}", x, False, f) for d, n, x, f in listed] + [("d", "h.png", None, "png", False, ".gif"), ("e", "b.jpg", "e/b.jpg", "", True, None)]
+    spark.createDataFrame(rows, "dir string, name string, path string, ext string, is_dir boolean, format string").write.parquet(f"{tmp_path}/files")
+    files = spark.read.parquet(f"{tmp_path}/files")
+    plan = repair_extensions(files.drop("format"), files.select("path", "format"))
+    assert sorted((r.path, r.target) for r in plan.collect()) == [("d/a.png", "d/a_2.jpg"), ("e/b.jpeg", "e/b_1.jpg"), ("e/d", "e/d.png")]
+    assert not [f for f in plan.inputFiles() if str(tmp_path) in f]
