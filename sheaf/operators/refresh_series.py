refresh_outages: outages are read off the sorted runs without grouping

Symptom: since all runs of a dataset meet in one task, refresh_outages took up to 89 MB of execution memory in a task, against 59 MB when it went day by day.
Evidence: that task sorted the runs, grouped them by outage in two hash tables and sorted the outages again; completed runs also brought start, type and message, which only tell failed runs apart.
Fix: windows over the one sort number each outage and carry its start to its last failed run, whose row is kept; completed runs are shuffled without those details.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1115 -> 476 s, shuffle 9.62 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.33 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3966 -> 1780 s, shuffle 60.02 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 7.97 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 570 -> 302 MB; with hot keys, at 1 GB of input CPU 714 -> 643 s, shuffle 8.88 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.32 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -44,42 +44,55 @@ def _busy_datasets(runs: DataFrame) -> DataFrame:
     return sizes.crossJoin(F.broadcast(total)).where(F.col("n") > share).select(*[F.col(k).alias(f"_{k}") for k in DATASET])
 
 
-def _series_summary(failed: Column, n_failed: Column) -> list[Column]:
-    return [
-        n_failed.alias("n_failed"),
-        F.min(F.when(failed, F.col("end_time"))).alias("first_failed_at"),
-        F.max(F.when(failed, F.col("end_time"))).alias("last_failed_at"),
-        F.max(F.when(~failed, F.col("end_time"))).alias("recovered_at"),
-    ]
-
-
 def _outages_at_once(ended: DataFrame) -> DataFrame:
-    """Numbered outages, from one shuffle that brings all runs of a dataset together.
+    """Numbered outages, from one shuffle and one sort that put all runs of a dataset in order.
 
-    A run that is listed again has the same place in the order, and the failed runs of a series
-    have places without a gap, so these count each run once.
+    The row of an outage's last failed run becomes the outage.  A run that is listed again has the
+    same place in the order, so the places from the first to the last failed run count each run once.
     """
     failed = F.col("status") == "Failed"
     order = ["end_time", "request_id", "status"]
-    runs = Window.partitionBy(*DATASET).orderBy(*order, *[c for c in RUN_COLUMNS if c not in order + DATASET])
-    placed = ended.withColumns({
-        "series": F.count(F.when(~failed, 1)).over(runs.rowsBetween(Window.unboundedPreceding, -1)),
+    details = [c for c in RUN_COLUMNS if c not in order + DATASET]
+    # Details only tell failed runs apart; how often a completed run is listed makes no difference.
+    slim = ended.withColumns({c: F.when(failed, F.col(c)) for c in details})
+    runs = Window.partitionBy(*DATASET).orderBy(*order, *details)
+    so_far = runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = slim.withColumns({
         "place": F.dense_rank().over(runs).cast("long"),
-        "after_failure": F.lag(failed).over(runs),
+        "starts": failed & ~F.lag(failed, 1, False).over(runs),
+        "stops": failed & ~F.lead(failed, 1, False).over(runs),
+        "recovered_at": F.lead("end_time").over(runs),
+    })
+    start = F.when(F.col("starts"), F.struct("place", "end_time"))
+    numbered = placed.withColumns({
+        "outage_no": F.count(start).over(so_far),
+        "start": F.last(start, ignorenulls=True).over(so_far),
     })
-    place = F.when(failed, F.col("place"))
-    in_outage = placed.where(failed | F.col("after_failure"))  # few runs, so grouping them takes little memory
-    found = in_outage.groupBy(*DATASET, "series").agg(*_series_summary(failed, F.max(place) - F.min(place) + 1))
-    number = F.row_number().over(Window.partitionBy(*DATASET).orderBy("series"))
-    return found.withColumn("outage_no", number.cast("long"))
+    return numbered.where("stops").select(
+        *DATASET,
+        "outage_no",
+        (F.col("place") - F.col("start.place") + 1).alias("n_failed"),
+        F.col("start.end_time").alias("first_failed_at"),
+        F.col("end_time").alias("last_failed_at"),
+        "recovered_at",
+    )
 
 
 def _outages_by_day(ended: DataFrame) -> DataFrame:
-    """The same outages, with the runs of a dataset spread over as many tasks as it has days."""
+    """The same outages, with the runs of a dataset spread over as many tasks as it has days.
+
+    The failed runs of one outage, and the completed run after it, have the same number of completed
+    runs before them, which is what groups them.
+    """
     failed = F.col("status") == "Failed"
     by_day = ended.distinct().withColumn("day", utc_date(F.col("end_time")))
     series = _with_earlier_count(by_day, ~failed, ["end_time", "request_id", "status"], "series")
-    found = series.groupBy(*DATASET, "series").agg(*_series_summary(failed, F.count_if(failed)))
+    found = series.groupBy(*DATASET, "series").agg(
+        F.count_if(failed).alias("n_failed"),
+        F.min(F.when(failed, F.col("end_time"))).alias("first_failed_at"),
+        F.max(F.when(failed, F.col("end_time"))).alias("last_failed_at"),
+        F.max(F.when(~failed, F.col("end_time"))).alias("recovered_at"),
+    )
     found = found.where("n_failed > 0").withColumn("day", utc_date(F.col("first_failed_at")))
     numbered = _with_earlier_count(found, F.lit(True), ["series"], "earlier")
     return numbered.withColumn("outage_no", (F.col("earlier") + 1).cast("long"))
@@ -88,10 +101,8 @@ def _outages_by_day(ended: DataFrame) -> DataFrame:
 def outages(runs: DataFrame) -> DataFrame:
     """Unbroken series of failed runs of each dataset, with their length and the recovery that ended them.
 
-    Only completed and failed runs with an end count, ordered by end, request and status.  The
-    failed runs of one outage, and the completed run after it, have the same number of completed
-    runs before them, which is what groups them.  Only datasets with a large share of all runs are
-    worked on day by day, which takes several more shuffles.
+    Only completed and failed runs with an end count, ordered by end, request and status.  Only
+    datasets with a large share of all runs are worked on day by day, which takes several more shuffles.
     """
     ended = runs.select(*RUN_COLUMNS).where("status in ('Completed', 'Failed') and end_time is not null")
     busy = F.broadcast(_busy_datasets(runs))

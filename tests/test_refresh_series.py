@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -69,6 +70,7 @@ def test_one_shuffle_brings_the_runs_of_a_dataset_together(spark, data_root):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("+- Exchange hashpartitioning") <= 3  # the runs, and the sizes of datasets for two sums
+    assert re.search(r"WHEN \(status#\d+ = Failed\) THEN service_exception_json", plan)  # completed runs travel without details
 
 
 def test_peaks_equal_a_count_at_every_start(spark, data_root):
